@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linewise.functions.formats import format_grouped_count, format_mean
 from linewise.functions.numbers import parse_decimal_double
 from linewise.functions.text import clean_line, java_split
 from linewise.operators.errors import bad_line_message, check_on_error, keep_good
@@ -71,3 +72,18 @@ def call_measure_vectors(calls: DataFrame) -> DataFrame:
         "callee",
         F.array(F.lit(1.0), F.col("duration")).alias("measures"),
     )
+
+
+def pair_report(stats: DataFrame, mean_col: str = "avg_duration", exact: bool = False) -> DataFrame:
+    """Render pair statistics as ``key = 'caller callee'`` and ``value = 'calls mean'``.
+
+    The count is digit-grouped ('1,234') and the mean has three decimals with
+    no leading zero ('.500').  Rows keep their other columns for ordering.
+    """
+    return stats.select(
+        "*",
+        F.concat_ws(" ", "caller", "callee").alias("key"),
+        F.concat_ws(" ", format_grouped_count(F.col("calls")), format_mean(F.col(mean_col), exact)).alias(
+            "value"
+        ),
+    )

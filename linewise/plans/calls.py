@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.functions.formats import format_grouped_count, format_mean
 from linewise.operators import aggregates
 from linewise.operators import calls as ops
-from linewise.sources.tables import read_table
+from linewise.plans.jobs import run_call_stats_job
+from linewise.session import new_work_path
+from linewise.sources.tables import read_table, table_path
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,29 +48,14 @@ def call_pair_stats_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.call_pair_stats(_calls(spark, data_dir, dedup=True))
 
 
-def report_lines(stats: DataFrame, mean_col: str = "avg_duration", exact: bool = False) -> DataFrame:
-    """Render pair statistics as ``key = 'caller callee'`` and ``value = 'calls mean'``.
-
-    The count is digit-grouped ('1,234') and the mean has three decimals with
-    no leading zero ('.500').  Rows keep their other columns for ordering.
-    """
-    return stats.select(
-        "*",
-        F.concat_ws(" ", "caller", "callee").alias("key"),
-        F.concat_ws(" ", format_grouped_count(F.col("calls")), format_mean(F.col(mean_col), exact)).alias(
-            "value"
-        ),
-    )
-
-
 def call_pair_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The call statistics job's text report, one key/value row per pair."""
-    return report_lines(call_pair_stats(spark, data_dir)).select("key", "value")
+    return ops.pair_report(call_pair_stats(spark, data_dir)).select("key", "value")
 
 
 def format_call_report(stats: DataFrame) -> DataFrame:
     """Render exact (decimal) pair means as the report's key and value strings."""
-    return report_lines(stats, mean_col="mean", exact=True).select("key", "value")
+    return ops.pair_report(stats, mean_col="mean", exact=True).select("key", "value")
 
 
 def call_measure_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,3 +150,15 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str, accuracy: int
     return calls.groupBy("caller").agg(q.alias("_q")).select(
         "caller", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")
     )
+
+
+def flagship_entry(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Run the call statistics job end to end over ``call_log``.
+
+    Writes the text report to ``output_path`` (a new folder under the shared
+    checkpoint folder when omitted; an existing folder is refused) and
+    returns the typed statistics.
+    """
+    if output_path is None:
+        output_path = new_work_path(spark, "call-report")
+    return run_call_stats_job(spark, table_path(data_dir, "call_log"), output_path)

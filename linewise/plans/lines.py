@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from linewise.functions.text import clean_line
 from linewise.operators import lines as ops
+from linewise.session import new_work_path
 from linewise.sources.tables import read_table
+from linewise.sources.text import write_key_value_text
 
 # A rule table is a small, fixed lookup; refuse anything that is not.
 MAX_RULES = 10_000
@@ -118,3 +120,16 @@ def approx_frequent_lines(spark: SparkSession, data_dir: str, report_share: floa
         F.count(F.lit(1)).alias("n_est")
     )
     return counted.where(F.col("n_est") >= report_share * total)
+
+
+def write_key_value_text_roundtrip(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write the line counts, sorted by line, as ``line TAB n`` text and read the lines back.
+
+    The folder is new (under the shared checkpoint folder when omitted);
+    the rows returned are the written lines, one per line count.
+    """
+    if output_path is None:
+        output_path = new_work_path(spark, "line-counts-text")
+    counts = line_counts(spark, data_dir).orderBy("line")
+    write_key_value_text(counts, output_path, ["line"], ["n"])
+    return spark.read.text(output_path)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linewise.operators import ordering
 from linewise.operators import pairs as ops
+from linewise.session import new_work_path
 from linewise.sources.tables import read_table
 from linewise.sources.text import write_key_value_text
 
@@ -72,3 +73,17 @@ def read_cluster_sorted_pairs(spark: SparkSession, path: str, max_files: int = 8
         fields[0].cast("int").alias("first"),
         fields[1].cast("int").alias("second"),
     )
+
+
+def cluster_sorted_pairs(spark: SparkSession, data_dir: str, files: int = 8,
+                         output_path: str | None = None) -> DataFrame:
+    """Write the parsed pairs with each first value in one of ``files`` files, sorted inside it.
+
+    Returns the written rows read back, with ``part``, the file's rank in
+    name order.  A first value is never split across files, so the file that
+    holds a hot first value holds all of its rows.
+    """
+    if output_path is None:
+        output_path = new_work_path(spark, "cluster-sorted-pairs")
+    write_cluster_sorted_pairs(_pairs(spark, data_dir), output_path, files)
+    return read_cluster_sorted_pairs(spark, output_path, files)
