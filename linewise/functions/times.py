@@ -24,13 +24,17 @@ def parse_log_time(text: Column) -> Column:
     Pass a column reference: the text is used several times.
     """
     parts = F.split(text, "[/:]")
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(parts[1]))
+
+    def part(i: int) -> Column:
+        return F.get(parts, i)
+
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(part(1)))
     ts = F.try_make_timestamp_ntz(
-        parts[2].cast("int"),
+        part(2).cast("int"),
         month.cast("int"),
-        parts[0].cast("int"),
-        parts[3].cast("int"),
-        parts[4].cast("int"),
-        parts[5].cast("decimal(16,6)"),
+        part(0).cast("int"),
+        part(3).cast("int"),
+        part(4).cast("int"),
+        part(5).cast("decimal(16,6)"),
     )
     return F.when(text.rlike(LOG_TIME_TEXT) & (month > 0), ts)

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from linewise.functions.text import clean_line, java_split, java_trim
 from linewise.operators import access_log as ops
-from linewise.sources.tables import read_table
+from linewise.sources.tables import read_lines_table, read_table
 
 SESSION_GAP = "INTERVAL 30 MINUTES"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "access_log")
+    return read_lines_table(spark, data_dir, "access_log")
 
 
 def _parsed(spark: SparkSession, data_dir: str, dedup: bool = False) -> DataFrame:

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewise.operators import ledger as ops
-from linewise.sources.tables import read_table
+from linewise.sources.tables import read_lines_table, read_table
 
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ledger_lines")
+    return read_lines_table(spark, data_dir, "ledger_lines")
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linewise.functions.text import clean_line
 from linewise.operators import lines as ops
 from linewise.session import new_work_path
-from linewise.sources.tables import read_table
+from linewise.sources.tables import read_lines_table, read_table
 from linewise.sources.text import write_key_value_text
 
 # A rule table is a small, fixed lookup; refuse anything that is not.
@@ -21,7 +21,7 @@ SAMPLE_ROWS = 2_000_000
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_lines")
+    return read_lines_table(spark, data_dir, "text_lines")
 
 
 def enabled_rules(spark: SparkSession, data_dir: str) -> list[tuple[int, str]]:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from linewise.operators import ordering
 from linewise.operators import pairs as ops
 from linewise.session import new_work_path
-from linewise.sources.tables import read_table
+from linewise.sources.tables import read_lines_table, read_table
 from linewise.sources.text import write_key_value_text
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "int_pairs")
+    return read_lines_table(spark, data_dir, "int_pairs")
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:

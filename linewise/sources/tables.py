@@ -16,6 +16,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when a scan yields fewer partitions than that.
+
+    A parquet file is split by row group, so a small table may arrive in one
+    or two partitions and leave most cores idle during CPU-heavy parsing.
+    Large inputs yield plenty of splits and are returned untouched, without
+    an extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_lines_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a raw line table for parsing, spread over the cores if it is small."""
+    return spread_small_scan(read_table(spark, data_dir, name))
+
+
 def write_table(
     df: DataFrame,
     path: str,
