@@ -223,31 +223,32 @@ def sort_access_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def client_request_sessions(spark: SparkSession, data_dir: str, bucket: str = "hour") -> DataFrame:
+def client_request_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions per client: runs of requests with gaps of at most 30 minutes in log time.
 
     Built in two levels so that a client holding a large share of all rows is
     never sorted in one task: rows are first cut into sessions inside
-    (client, time bucket) groups, then those local sessions, of which a
-    client has at most one per half hour of its time span, are chained across
-    bucket edges.
+    (client, day, hour) groups, then those local sessions, of which a client
+    has at most one per half hour of its time span, are chained in start
+    order: a local session continues the previous one when it starts within
+    30 minutes of the latest end so far.
     """
     parsed = _parsed(spark, data_dir, dedup=True).select(
         ops.client_of(F.col("line")).alias("client"), F.col("time").alias("t")
     )
     gap = F.expr(SESSION_GAP)
-    by_bucket = Window.partitionBy("client", "bucket").orderBy("t")
+    by_hour = Window.partitionBy("client", "_day", "_hour").orderBy("t")
     local = (
-        parsed.withColumn("bucket", F.date_trunc(bucket, "t"))
-        .withColumn("prev", F.lag("t").over(by_bucket))
+        parsed.withColumns({"_day": F.to_date("t"), "_hour": F.hour("t")})
+        .withColumn("prev", F.lag("t").over(by_hour))
         .withColumn("starts", F.when(F.col("prev").isNull() | (F.col("t") > F.col("prev") + gap), 1).otherwise(0))
-        .withColumn("local_id", F.sum("starts").over(by_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("client", "bucket", "local_id")
+        .withColumn("local_id", F.sum("starts").over(by_hour.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("client", "_day", "_hour", "local_id")
         .agg(F.min("t").alias("start"), F.max("t").alias("end"), F.count(F.lit(1)).alias("n"))
     )
     by_client = Window.partitionBy("client").orderBy("start")
     chained = (
-        local.withColumn("prev_end", F.lag("end").over(by_client))
+        local.withColumn("prev_end", F.max("end").over(by_client.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn(
             "session_start",
             F.when(F.col("prev_end").isNull() | (F.col("start") > F.col("prev_end") + gap), F.col("start")),
