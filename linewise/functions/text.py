@@ -31,7 +31,10 @@ def drop_bom(line: Column | str) -> Column:
 
 def clean_line(line: Column | str) -> Column:
     """The line as a reader sees it: one leading BOM and one trailing CR removed."""
-    return F.regexp_replace(_col(line), "^\\x{FEFF}|\\r\\z", "")
+    line = _col(line)
+    start = F.when(line.startswith(BOM), F.lit(2)).otherwise(F.lit(1))
+    end = F.when(line.endswith("\r"), F.length(line) - 1).otherwise(F.length(line))
+    return F.when(end >= start, line.substr(start, end - start + 1)).otherwise(F.lit(""))
 
 
 def java_trim(c: Column | str) -> Column:

@@ -84,8 +84,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     ranks = _materialize(nodes.join(has_out, "node", "left").select(
         "node", F.lit(1.0 / n).alias("rank"), F.coalesce("_out", F.lit(False)).alias("_out")
     ))
+    dangling = ranks.where(~F.col("_out")).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iterations):
-        dangling = ranks.where(~F.col("_out")).agg(F.sum("rank")).first()[0] or 0.0
         flow = share.join(ranks, share.src == ranks.node).groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("_p")).alias("_in")
         )
@@ -97,9 +97,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
             F.col("rank").alias("_old"),
         )
         new = _materialize(new)
-        moved = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+        step = new.agg(
+            F.max(F.abs(F.col("rank") - F.col("_old"))).alias("moved"),
+            F.sum(F.when(~F.col("_out"), F.col("rank"))).alias("dangling"),
+        ).first()
         ranks = new.drop("_old")
-        if moved is None or moved <= tolerance:
+        dangling = step.dangling or 0.0
+        if step.moved is None or step.moved <= tolerance:
             break
     else:
         raise RuntimeError("pagerank did not converge")

@@ -50,7 +50,7 @@ def call_pair_stats_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_pair_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The call statistics job's text report, one key/value row per pair."""
-    return ops.pair_report(call_pair_stats(spark, data_dir)).select("key", "value")
+    return ops.call_pair_report(_calls(spark, data_dir)).select("key", "value")
 
 
 def format_call_report(stats: DataFrame) -> DataFrame:

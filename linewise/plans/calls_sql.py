@@ -38,12 +38,32 @@ CALL_PAIR_STATS_DEDUP = _PARSE.replace(
     "FROM (SELECT * FROM call_log QUALIFY row_number() OVER (PARTITION BY file_name, line_no) = 1)",
 ) + _STATS
 
+# Exact means in integer arithmetic: sum in units of 1e-10, then round
+# half-even to thousandths.
 CALL_PAIR_REPORT = _PARSE + """
+, agg AS (
+  SELECT caller, callee, count(*) AS calls, avg(duration) AS m,
+    bool_and(NOT isnan(duration) AND NOT isinf(duration)) AS fin,
+    sum(CASE WHEN NOT isnan(duration) AND NOT isinf(duration)
+             THEN CAST(round(duration * 10000000000) AS HUGEINT) END) AS s10
+  FROM calls GROUP BY ALL
+), div AS (
+  SELECT *, CAST(calls AS HUGEINT) * 10000000 AS den FROM agg
+), parts AS (
+  SELECT *, ((s10 % den) + den) % den AS rem FROM div
+), rounded AS (
+  SELECT *, (s10 - rem) // den AS fl FROM parts
+), thousandths AS (
+  SELECT *, CASE WHEN 2 * rem > den OR (2 * rem = den AND fl % 2 <> 0) THEN fl + 1 ELSE fl END AS k
+  FROM rounded
+)
 SELECT caller || ' ' || callee AS key,
   format('{:,}', calls) || ' ' ||
-  CASE WHEN isnan(m) THEN 'NaN' WHEN m = 'inf'::DOUBLE THEN 'Infinity' WHEN m = '-inf'::DOUBLE THEN '-Infinity'
-       ELSE regexp_replace(printf('%.3f', m), '^(-?)0\\.', '\\1.') END AS value
-FROM (SELECT caller, callee, count(*) AS calls, avg(duration) AS m FROM calls GROUP BY ALL)
+  CASE WHEN fin THEN (CASE WHEN k < 0 THEN '-' ELSE '' END)
+                     || (CASE WHEN abs(k) >= 1000 THEN CAST(abs(k) // 1000 AS VARCHAR) ELSE '' END)
+                     || '.' || lpad(CAST(abs(k) % 1000 AS VARCHAR), 3, '0')
+       WHEN isnan(m) THEN 'NaN' WHEN m > 0 THEN 'Infinity' ELSE '-Infinity' END AS value
+FROM thousandths
 """
 
 CALL_MEASURE_VECTORS = _PARSE + "SELECT caller, callee, [1.0, duration] AS measures FROM calls"

@@ -69,14 +69,14 @@ def run_call_stats_job(spark: SparkSession, input_path: str, output_path: str, *
     """Calls and mean duration per directed pair; unparsable lines are skipped.
 
     Writes ``caller callee TAB calls mean`` lines sorted by caller then callee
-    (counts digit-grouped, means with three decimals) and returns the typed
-    statistics.
+    (counts digit-grouped, exact means with three decimals) and returns the
+    typed statistics.
     """
     lines = read_raw_lines(spark, input_path, input_format)
-    stats = call_ops.call_pair_stats(call_ops.parse_calls(lines, on_error="drop"))
-    report = call_ops.pair_report(stats).orderBy("caller", "callee")
+    calls = call_ops.parse_calls(lines, on_error="drop")
+    report = call_ops.call_pair_report(calls).orderBy("caller", "callee")
     write_key_value_text(report, output_path, ["key"], ["value"])
-    return stats
+    return call_ops.call_pair_stats(calls)
 
 
 def run_monthly_totals_job(spark: SparkSession, input_path: str, output_path: str, *, on_error: str = "fail",

@@ -128,16 +128,16 @@ CALL_EXAMPLE = [
 
 
 def test_call_example(spark):
-    stats = calls.call_pair_stats(calls.parse_calls(line_table(spark, CALL_EXAMPLE)))
-    report = {r.key: r.value for r in calls.pair_report(stats).collect()}
+    report = {r.key: r.value for r in calls.call_pair_report(calls.parse_calls(line_table(spark, CALL_EXAMPLE))).collect()}
     assert set(report) == {"oHuCS oHuCS", "oHuCS yH12ZA30gq", "sb4tF0D0 oHuCS", "sb4tF0D0 sb4tF0D0",
                            "sb4tF0D0 yH12ZA30gq"}
     assert report["oHuCS oHuCS"] == "1 333.962"
     assert report["oHuCS yH12ZA30gq"] == "2 211.980"
     assert report["sb4tF0D0 sb4tF0D0"] == "1 38.819"
-    # Exact ties (380.6075, 299.9145): either neighbour is a correct rendering.
-    assert report["sb4tF0D0 oHuCS"] in ("2 380.607", "2 380.608")
-    assert report["sb4tF0D0 yH12ZA30gq"] in ("4 299.914", "4 299.915")
+    # Exact ties (380.6075, 299.9145) round half-even; the original job's
+    # double sums printed either neighbour depending on summation order.
+    assert report["sb4tF0D0 oHuCS"] == "2 380.608"
+    assert report["sb4tF0D0 yH12ZA30gq"] == "4 299.914"
 
 
 def test_pairs_stay_directed_and_unpacked(spark):
