@@ -261,3 +261,30 @@ def client_request_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return chained.groupBy("client", "session_start").agg(
         F.max("end").alias("session_end"), F.sum("n").alias("requests")
     )
+
+
+def status_class_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable lines per day and status class: '1xx'..'5xx' for three-digit statuses, else 'other'."""
+    status = F.col("status")
+    klass = F.when(status.rlike(r"^[1-5][0-9][0-9]\z"), F.concat(F.substring(status, 1, 1), F.lit("xx")))
+    parsed = _parsed(spark, data_dir).withColumn("status_class", F.coalesce(klass, F.lit("other")))
+    return parsed.groupBy("day", "status_class").agg(F.count(F.lit(1)).alias("hits"))
+
+
+def path_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per path counted by the log job (last three of four segments, not 404): hits and bytes sent.
+
+    ``bytes_total`` sums the byte counts that are plain digits; ``bytes_missing``
+    counts rows without one.
+    """
+    segmented = ops.request_segments(_parsed(spark, data_dir).withColumn("bytes", _bytes_sent(F.col("line"))))
+    counted = segmented.where((F.size("segments") == 4) & (F.col("status") != "404"))
+    return counted.groupBy(
+        F.get(F.col("segments"), 1).alias("seg1"),
+        F.get(F.col("segments"), 2).alias("seg2"),
+        F.get(F.col("segments"), 3).alias("seg3"),
+    ).agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes_total"),
+        F.count(F.when(F.col("bytes").isNull(), True)).alias("bytes_missing"),
+    )

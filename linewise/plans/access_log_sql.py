@@ -159,3 +159,31 @@ CLIENT_REQUEST_SESSIONS = _PARSE.replace(
 SELECT client, min(t) AS session_start, max(t) AS session_end, count(*) AS requests
 FROM numbered GROUP BY client, sid
 """
+
+FILE_PATH_COUNTS = _PARSE + """
+SELECT file_name, day, segments[2] AS seg1, segments[3] AS seg2, segments[4] AS seg3, count(*) AS hits
+FROM segmented WHERE len(segments) = 4 AND status <> '404'
+GROUP BY ALL
+"""
+
+STATUS_CLASS_HITS = _PARSE + """
+SELECT day,
+  CASE WHEN regexp_full_match(status, '[1-5][0-9][0-9]') THEN substr(status, 1, 1) || 'xx' ELSE 'other' END
+    AS status_class,
+  count(*) AS hits
+FROM parsed GROUP BY ALL
+"""
+
+PATH_BYTES = _PARSE + r"""
+SELECT segments[2] AS seg1, segments[3] AS seg2, segments[4] AS seg3, count(*) AS hits,
+  CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes_total,
+  count(*) FILTER (WHERE bytes IS NULL) AS bytes_missing
+FROM (
+  SELECT *, CASE WHEN regexp_full_match(tok, '[0-9]+') THEN TRY_CAST(tok AS BIGINT) END AS bytes
+  FROM (SELECT *, string_split(
+          regexp_replace(substr(s, length(s) - instr(reverse(s), '"') + 2), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
+          ' ')[2] AS tok
+        FROM segmented)
+) WHERE len(segments) = 4 AND status <> '404'
+GROUP BY ALL
+"""

@@ -27,6 +27,9 @@ CASES = {
     "merge_daily_access_counts": (
         access_log.merge_daily_access_counts, access_log_sql.MERGE_DAILY_ACCESS_COUNTS),
     "hits_by_day_status": (access_log.hits_by_day_status, access_log_sql.HITS_BY_DAY_STATUS),
+    "file_path_counts": (access_log.file_path_counts, access_log_sql.FILE_PATH_COUNTS),
+    "status_class_hits": (access_log.status_class_hits, access_log_sql.STATUS_CLASS_HITS),
+    "path_bytes": (access_log.path_bytes, access_log_sql.PATH_BYTES),
     "hits_by_client": (access_log.hits_by_client, access_log_sql.HITS_BY_CLIENT),
     "daily_traffic": (access_log.daily_traffic, access_log_sql.DAILY_TRAFFIC),
     "distinct_clients_per_day": (access_log.distinct_clients_per_day, access_log_sql.DISTINCT_CLIENTS_PER_DAY),
