@@ -88,15 +88,18 @@ def callee_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reciprocal_call_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of distinct subscribers calling each other, with calls each way (a < b)."""
-    stats = call_pair_stats(spark, data_dir)
-    ab = stats.where(F.col("caller") < F.col("callee")).select(
-        F.col("caller").alias("a"), F.col("callee").alias("b"), F.col("calls").alias("calls_ab")
-    )
-    ba = stats.where(F.col("caller") > F.col("callee")).select(
-        F.col("callee").alias("a"), F.col("caller").alias("b"), F.col("calls").alias("calls_ba")
+    """Pairs of distinct subscribers calling each other, with calls each way (a < b).
+
+    One aggregation keyed on the unordered pair counts both directions at
+    once, so the calls are read and shuffled a single time.
+    """
+    calls = _calls(spark, data_dir).where(F.col("caller") != F.col("callee"))
+    a, b = F.least("caller", "callee"), F.greatest("caller", "callee")
+    both = calls.groupBy(a.alias("a"), b.alias("b")).agg(
+        F.count(F.when(F.col("caller") < F.col("callee"), True)).alias("calls_ab"),
+        F.count(F.when(F.col("caller") > F.col("callee"), True)).alias("calls_ba"),
     )
-    return ab.join(ba, ["a", "b"])
+    return both.where((F.col("calls_ab") > 0) & (F.col("calls_ba") > 0))
 
 
 def daily_call_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
