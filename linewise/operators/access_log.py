@@ -24,7 +24,7 @@ from linewise.functions.times import parse_log_time
 from linewise.operators.errors import bad_line_message, check_on_error, keep_good
 from linewise.operators.staging import evaluate_once
 
-# Reference values: the methods and protocol stripped from a request.
+# Default methods and protocol stripped from a request.
 METHODS = ("GET", "POST")
 PROTOCOLS = ("HTTP/1.1",)
 

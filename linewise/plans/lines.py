@@ -112,8 +112,6 @@ def approx_frequent_lines(spark: SparkSession, data_dir: str, report_share: floa
         sample.groupBy("line")
         .agg(F.count(F.lit(1)).alias("c"))
         .where(F.col("c") >= candidate_share * sampled)
-        .orderBy(F.desc("c"), "line")
-        .limit(int(1 / candidate_share))
         .select("line")
     )
     counted = lines.join(F.broadcast(candidates), "line", "left_semi").groupBy("line").agg(

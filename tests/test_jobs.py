@@ -117,6 +117,7 @@ def test_read_lines_handles_terminators_gzip_bom_and_hidden_files(spark, scratch
     with open(f"{folder}/a.txt", "wb") as fh:
         fh.write("﻿first\r\nsecond\r\n\r\nlast".encode())
     with open(f"{folder}/b.txt", "wb") as fh:
+        # Made-up bytes for the test: a CR-only break and an invalid UTF-8 byte.
         fh.write(b"one\rtwo\n\xff bad\n")
     with gzip.open(f"{folder}/c.txt.gz", "wb") as fh:
         fh.write(b"zipped\n")

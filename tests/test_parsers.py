@@ -118,7 +118,7 @@ def test_measure_vectors_fail_on_bad_duration(spark):
         calls.call_measure_vectors(calls.parse_calls(df, on_error="fail")).collect()
 
 
-# The call example documented with the original job: 10 records, 5 pairs.
+# A worked example: 10 call records over 5 directed pairs.
 CALL_EXAMPLE = [
     "sb4tF0D0 yH12ZA30gq 296.289", "oHuCS yH12ZA30gq 14.056", "sb4tF0D0 oHuCS 522.122",
     "sb4tF0D0 yH12ZA30gq 590.815", "sb4tF0D0 sb4tF0D0 38.819", "sb4tF0D0 yH12ZA30gq 284.091",
@@ -134,8 +134,8 @@ def test_call_example(spark):
     assert report["oHuCS oHuCS"] == "1 333.962"
     assert report["oHuCS yH12ZA30gq"] == "2 211.980"
     assert report["sb4tF0D0 sb4tF0D0"] == "1 38.819"
-    # Exact ties (380.6075, 299.9145) round half-even; the original job's
-    # double sums printed either neighbour depending on summation order.
+    # Exact ties (380.6075, 299.9145) round half-even; summing doubles would
+    # print either neighbour depending on summation order.
     assert report["sb4tF0D0 oHuCS"] == "2 380.608"
     assert report["sb4tF0D0 yH12ZA30gq"] == "4 299.914"
 
@@ -190,7 +190,7 @@ def test_pair_cases(spark, case, text, expected):
         assert [(r.first, r.second) for r in pairs.parse_int_pairs(df).collect()] == [expected]
 
 
-# The secondary-sort example documented with the original job.
+# A worked example of the secondary sort: three groups arriving out of order.
 SORT_EXAMPLE = ["40 20", "40 10", "40 30", "40 5", "30 30", "30 20", "30 10", "30 40",
                 "50 20", "50 50", "50 10", "50 60"]
 
