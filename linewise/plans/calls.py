@@ -14,7 +14,7 @@ from linewise.operators import aggregates
 from linewise.operators import calls as ops
 from linewise.plans.jobs import run_call_stats_job
 from linewise.session import new_work_path
-from linewise.sources.tables import read_lines_table, read_table, table_path
+from linewise.sources.tables import read_lines_table, read_table, table_path, write_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +109,18 @@ def daily_call_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def store_daily_call_summaries(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the per-file pair summaries as a table partitioned by call file, and read it back.
+
+    Each call file is one switch-day, so a day's summaries can be replaced
+    or merged on their own; re-running replaces only the files present.
+    """
+    target = target or new_work_path(spark, "daily-call-summaries")
+    write_table(daily_call_summaries(spark, data_dir), target, partition_by=["file_name"])
+    stored = spark.read.parquet(target)
+    return stored.select("file_name", "caller", "callee", "n", "total_duration")
+
+
 def merge_call_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-pair calls and means merged from the per-file summaries, dividing only at the end."""
     merged = aggregates.merge_count_sum(

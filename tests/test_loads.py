@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import math
 import os
 
 import pytest
@@ -19,7 +20,10 @@ def data_dir():
 
 
 def bag(df):
-    return collections.Counter(tuple(r) for r in df.collect())
+    def norm(v):
+        return "NaN" if isinstance(v, float) and math.isnan(v) else v
+
+    return collections.Counter(tuple(norm(v) for v in r) for r in df.collect())
 
 
 def test_access_load_partitions_by_day_and_reruns_in_place(spark, data_dir, scratch):
@@ -65,3 +69,10 @@ def test_write_key_value_text_round_trip(spark, data_dir, scratch):
     assert collections.Counter(values) == collections.Counter(f"{r.line}\t{r.n}" for r in counts)
     with pytest.raises(Exception):
         lines.write_key_value_text_roundtrip(spark, data_dir, out)
+
+
+def test_daily_call_summaries_are_stored_by_file(spark, data_dir, scratch):
+    stored = calls.store_daily_call_summaries(spark, data_dir, f"{scratch}/summaries")
+    assert bag(stored) == bag(calls.daily_call_summaries(spark, data_dir))
+    assert all(name.startswith("file_name=") for name in os.listdir(f"{scratch}/summaries")
+               if not name.startswith(("_", ".")))
