@@ -21,11 +21,8 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lines_table(spark, data_dir, "access_log")
 
 
-def _parsed(spark: SparkSession, data_dir: str, dedup: bool = False) -> DataFrame:
-    lines = _lines(spark, data_dir)
-    if dedup:
-        lines = lines.dropDuplicates(["file_name", "line_no"])
-    return ops.parse_access_log(lines, on_error="drop")
+def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.parse_access_log(_lines(spark, data_dir), on_error="drop")
 
 
 def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +60,19 @@ def access_log_counts_all_methods(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def access_log_counts_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log job after dropping repeated deliveries of the same file line."""
-    lines = _lines(spark, data_dir).dropDuplicates(["file_name", "line_no"])
-    return ops.access_log_counts(lines, on_error="drop")
+    """The log job after dropping repeated deliveries of the same file line.
+
+    All deliveries of a (file_name, line_no) hold the same line, so lines are
+    parsed and filtered first and only the counted rows' keys and path
+    segments are shuffled to drop the repeats, never the raw lines.
+    """
+    segmented = ops.request_segments(_parsed(spark, data_dir))
+    counted = segmented.where((F.size("segments") == 4) & (F.col("status") != "404")).select(
+        "file_name", "line_no", "day",
+        *[F.get(F.col("segments"), i).alias(f"seg{i}") for i in range(1, 4)],
+    )
+    once = counted.dropDuplicates(["file_name", "line_no"])
+    return once.groupBy("day", "seg1", "seg2", "seg3").agg(F.count(F.lit(1)).alias("hits"))
 
 
 def file_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,9 +240,9 @@ def client_request_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     order: a local session continues the previous one when it starts within
     30 minutes of the latest end so far.
     """
-    parsed = _parsed(spark, data_dir, dedup=True).select(
-        ops.client_of(F.col("line")).alias("client"), F.col("time").alias("t")
-    )
+    parsed = _parsed(spark, data_dir).select(
+        "file_name", "line_no", ops.client_of(F.col("line")).alias("client"), F.col("time").alias("t")
+    ).dropDuplicates(["file_name", "line_no"])
     gap = F.expr(SESSION_GAP)
     by_hour = Window.partitionBy("client", "_day", "_hour").orderBy("t")
     local = (

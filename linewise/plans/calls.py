@@ -21,11 +21,8 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lines_table(spark, data_dir, "call_log")
 
 
-def _calls(spark: SparkSession, data_dir: str, dedup: bool = False) -> DataFrame:
-    lines = _lines(spark, data_dir)
-    if dedup:
-        lines = lines.dropDuplicates(["file_name", "line_no"])
-    return ops.parse_calls(lines, on_error="drop")
+def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.parse_calls(_lines(spark, data_dir), on_error="drop")
 
 
 def parse_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +41,13 @@ def call_pair_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def call_pair_stats_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Call statistics after dropping repeated deliveries of the same file line."""
-    return ops.call_pair_stats(_calls(spark, data_dir, dedup=True))
+    """Call statistics after dropping repeated deliveries of the same file line.
+
+    Deliveries of a (file_name, line_no) hold the same line, so repeats are
+    dropped after parsing, shuffling typed fields rather than raw lines.
+    """
+    calls = _calls(spark, data_dir).select("file_name", "line_no", "caller", "callee", "duration")
+    return ops.call_pair_stats(calls.dropDuplicates(["file_name", "line_no"]))
 
 
 def call_pair_report(spark: SparkSession, data_dir: str) -> DataFrame:
