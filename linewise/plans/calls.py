@@ -14,11 +14,11 @@ from linewise.operators import aggregates
 from linewise.operators import calls as ops
 from linewise.plans.jobs import run_call_stats_job
 from linewise.session import new_work_path
-from linewise.sources.tables import read_lines_table, read_table, table_path, write_table
+from linewise.sources.tables import read_table, table_path, write_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_lines_table(spark, data_dir, "call_log")
+    return read_table(spark, data_dir, "call_log")
 
 
 def _calls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,11 @@ CANDIDATE_SHARE = 0.003
 SAMPLE_ROWS = 2_000_000
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_lines_table(spark, data_dir, "text_lines")
+def _lines(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    """The text lines; ``spread`` spreads a small scan over all cores for regex-heavy work."""
+    if spread:
+        return read_lines_table(spark, data_dir, "text_lines")
+    return read_table(spark, data_dir, "text_lines")
 
 
 def enabled_rules(spark: SparkSession, data_dir: str) -> list[tuple[int, str]]:
@@ -60,7 +63,7 @@ def regex_scan(spark: SparkSession, data_dir: str, pattern: str | None = None) -
     """Lines containing a match of ``pattern`` (default: scan rule 1) with the first match's groups."""
     if pattern is None:
         pattern = rule_pattern(spark, data_dir, 1)
-    lines = _lines(spark, data_dir)
+    lines = _lines(spark, data_dir, spread=True)
     return ops.regex_scan(lines, pattern, text=clean_line(F.col("line"))).select(
         "file_name", "line_no", "line", "groups"
     )
@@ -68,7 +71,7 @@ def regex_scan(spark: SparkSession, data_dir: str, pattern: str | None = None) -
 
 def regex_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every enabled scan rule applied to every line in one pass: one row per match."""
-    lines = _lines(spark, data_dir)
+    lines = _lines(spark, data_dir, spread=True)
     return ops.scan_rule_matches(
         lines, enabled_rules(spark, data_dir), clean_line(F.col("line")), ["file_name", "line_no"]
     )
@@ -76,7 +79,7 @@ def regex_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regex_rule_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per enabled rule: matching lines and distinct matching line texts, zero included."""
-    lines = _lines(spark, data_dir).withColumn("s", clean_line(F.col("line")))
+    lines = _lines(spark, data_dir, spread=True).withColumn("s", clean_line(F.col("line")))
     matches = ops.scan_rule_matches(lines, enabled_rules(spark, data_dir), F.col("s"), ["s"])
     counts = matches.groupBy("rule_id").agg(
         F.count(F.lit(1)).alias("matched_rows"), F.countDistinct("s").alias("distinct_lines")

@@ -31,7 +31,7 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
 
 
 def read_lines_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a raw line table for parsing, spread over the cores if it is small."""
+    """Read a raw line table for CPU-heavy parsing, spread over the cores if it is small."""
     return spread_small_scan(read_table(spark, data_dir, name))
 
 
