@@ -7,12 +7,12 @@ backfill).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewise.functions.text import clean_line, java_split, java_trim
 from linewise.operators import access_log as ops
-from linewise.sources.tables import read_lines_table, read_table
+from linewise.sources.tables import read_lines_table
 
 SESSION_GAP = "INTERVAL 30 MINUTES"
 
@@ -111,7 +111,7 @@ def hits_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _bytes_sent(line) -> "F.Column":
+def _bytes_sent(line: Column) -> Column:
     after = java_trim(F.substring_index(clean_line(line), '"', -1))
     token = F.get(java_split(after, " "), 1)
     return F.when(token.rlike(r"^[0-9]+\z"), token.try_cast("bigint"))

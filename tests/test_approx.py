@@ -8,7 +8,6 @@ import os
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from linewise.plans import access_log, calls, lines
 

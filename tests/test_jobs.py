@@ -8,7 +8,6 @@ import random
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from linewise.operators import aggregates, calls, ordering
 from linewise.plans import jobs
