@@ -24,8 +24,13 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     Large inputs yield plenty of splits and are returned untouched, without
     an extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) plan the scan as they are.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
