@@ -179,3 +179,18 @@ def flagship_entry(spark: SparkSession, data_dir: str, output_path: str | None =
     if output_path is None:
         output_path = new_work_path(spark, "call-report")
     return run_call_stats_job(spark, table_path(data_dir, "call_log"), output_path)
+
+
+def call_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls per caller and power-of-ten duration bucket, for duration distribution reports.
+
+    ``bucket`` is floor(log10(duration)): 0 for 1 to 10 seconds, 1 for 10 to
+    100, -1 for 0.1 to 1, and so on.  Only finite positive durations count.
+    """
+    calls = _calls(spark, data_dir).where(
+        (F.col("duration") > 0) & ~F.isnan("duration") & (F.col("duration") != float("inf"))
+    )
+    return calls.groupBy("caller", F.floor(F.log10("duration")).cast("int").alias("bucket")).agg(
+        F.count(F.lit(1)).alias("calls"), F.sum("duration").alias("total_duration")
+    )
+

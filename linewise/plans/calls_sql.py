@@ -105,3 +105,11 @@ SELECT f.file_name, f.line_no, f.caller, f.callee, f.duration, (f.duration - s.m
 FROM finite f JOIN stats s ON f.caller = s.caller AND f.callee = s.callee
 WHERE abs(f.duration - s.m) > 3 * s.sd
 """
+
+CALL_DURATION_HISTOGRAM = _PARSE + """
+SELECT caller, CAST(floor(log10(duration)) AS INTEGER) AS bucket, count(*) AS calls,
+       sum(duration) AS total_duration
+FROM calls WHERE duration > 0 AND NOT isnan(duration) AND NOT isinf(duration)
+GROUP BY ALL
+"""
+

@@ -51,6 +51,7 @@ CASES = {
     "daily_call_summaries": (calls.daily_call_summaries, calls_sql.DAILY_CALL_SUMMARIES),
     "merge_call_summaries": (calls.merge_call_summaries, calls_sql.MERGE_CALL_SUMMARIES),
     "duration_outliers": (calls.duration_outliers, calls_sql.DURATION_OUTLIERS),
+    "call_duration_histogram": (calls.call_duration_histogram, calls_sql.CALL_DURATION_HISTOGRAM),
     "parse_ledger": (ledger.parse_ledger, ledger_sql.PARSE_LEDGER),
     "ledger_rejects": (ledger.ledger_rejects, ledger_sql.LEDGER_REJECTS),
     "monthly_totals": (ledger.monthly_totals, ledger_sql.MONTHLY_TOTALS),
