@@ -75,3 +75,26 @@ def ledger_overflow_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months whose total a 32-bit accumulator would wrap, with the true and wrapped values."""
     totals = monthly_totals(spark, data_dir).withColumn("wrapped", ops.wrap_int32(F.col("total")))
     return totals.where(F.col("wrapped") != F.col("total")).select("month", "total", "wrapped")
+
+
+def wallet_daily_outflow_spikes(spark: SparkSession, data_dir: str, factor: float = 5.0) -> DataFrame:
+    """Days on which a wallet spends more than ``factor`` times its median daily spending.
+
+    Spending is the sum of a day's negative amounts, as a positive number;
+    only real calendar dates and days with spending count.  The median is
+    exact and per wallet; a wallet has at most one row per calendar day, so
+    each median works on a bounded group however many lines the wallet has.
+    """
+    ledger = _ledger(spark, data_dir)
+    entry_date = F.when(F.col("date_text").rlike(ISO_DATE_TEXT), F.try_to_date("date_text", "yyyy-MM-dd"))
+    spend = (
+        ledger.withColumn("entry_date", entry_date)
+        .where(F.col("entry_date").isNotNull() & (F.col("amount") < 0))
+        .groupBy("wallet_id", "entry_date")
+        .agg((-F.sum(F.col("amount").cast("bigint"))).alias("spend"))
+    )
+    medians = spend.groupBy("wallet_id").agg(F.percentile("spend", 0.5).alias("median_spend"))
+    return spend.join(medians, "wallet_id").where(F.col("spend") > factor * F.col("median_spend")).select(
+        "wallet_id", "entry_date", "spend", "median_spend"
+    )
+

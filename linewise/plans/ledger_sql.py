@@ -56,3 +56,18 @@ SELECT month, total, CAST(((total + 2147483648) % 4294967296 + 4294967296) % 429
 FROM (SELECT month, CAST(sum(amount) AS BIGINT) AS total FROM ledger GROUP BY month)
 WHERE total NOT BETWEEN -2147483648 AND 2147483647
 """
+
+WALLET_DAILY_OUTFLOW_SPIKES = _PARSE + """
+, spend AS (
+  SELECT wallet_id, d AS entry_date, CAST(-sum(amount) AS BIGINT) AS spend
+  FROM (SELECT *, CASE WHEN regexp_full_match(date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                       THEN TRY_CAST(try_strptime(date_text, '%Y-%m-%d') AS DATE) END AS d FROM ledger)
+  WHERE d IS NOT NULL AND amount < 0 GROUP BY ALL
+), medians AS (
+  SELECT wallet_id, quantile_cont(spend, 0.5) AS median_spend FROM spend GROUP BY wallet_id
+)
+SELECT s.wallet_id, s.entry_date, s.spend, m.median_spend
+FROM spend s JOIN medians m USING (wallet_id)
+WHERE s.spend > 5 * m.median_spend
+"""
+

@@ -59,6 +59,7 @@ CASES = {
     "wallet_monthly_totals": (ledger.wallet_monthly_totals, ledger_sql.WALLET_MONTHLY_TOTALS),
     "wallet_running_balance": (ledger.wallet_running_balance, ledger_sql.WALLET_RUNNING_BALANCE),
     "ledger_overflow_months": (ledger.ledger_overflow_months, ledger_sql.LEDGER_OVERFLOW_MONTHS),
+    "wallet_daily_outflow_spikes": (ledger.wallet_daily_outflow_spikes, ledger_sql.WALLET_DAILY_OUTFLOW_SPIKES),
     "parse_int_pairs": (pairs.parse_int_pairs, pairs_sql.PARSE_INT_PAIRS),
     "int_pair_rejects": (pairs.int_pair_rejects, pairs_sql.INT_PAIR_REJECTS),
     "secondary_sort": (pairs.secondary_sort, pairs_sql.SECONDARY_SORT),
