@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linewise.functions.text import clean_line, java_split, java_trim
 from linewise.operators import access_log as ops
-from linewise.sources.tables import read_lines_table
+from linewise.sources.tables import read_lines_table, read_table
 
 SESSION_GAP = "INTERVAL 30 MINUTES"
 
@@ -176,8 +176,12 @@ def approx_path_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_access_lines(spark: SparkSession, data_dir: str, fraction: float = 0.01,
                          seed: int = 20170301) -> DataFrame:
-    """A reproducible Bernoulli sample of access rows; each row is kept with probability ``fraction``."""
-    return _lines(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed).select(
+    """A reproducible Bernoulli sample of access rows; each row is kept with probability ``fraction``.
+
+    The sample is drawn straight from the scan, so the same seed and files
+    give the same rows whatever the number of cores.
+    """
+    return read_table(spark, data_dir, "access_log").sample(withReplacement=False, fraction=fraction, seed=seed).select(
         "file_name", "line_no", "line", "loaded_at"
     )
 
