@@ -40,20 +40,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     """
     labels = _materialize(nodes.select("node", F.col("node").alias("label")).distinct())
     for _ in range(max_iterations):
-        spread = edges.join(labels, edges.src == labels.node).select(F.col("dst").alias("node"), "label")
-        smallest = labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label"))
+        spread = edges.join(labels, edges.src == labels.node).select(
+            F.col("dst").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("_old")
+        )
+        own = labels.select("node", "label", F.col("label").alias("_old"))
+        smallest = own.unionByName(spread).groupBy("node").agg(
+            F.min("label").alias("label"), F.max("_old").alias("_old")
+        )
         hop = smallest.select(F.col("node").alias("_via"), F.col("label").alias("_via_label"))
         jumped = smallest.join(hop, smallest.label == hop._via, "left").select(
-            "node", F.least("label", F.coalesce("_via_label", "label")).alias("label")
+            "node", F.least("label", F.coalesce("_via_label", "label")).alias("label"), "_old"
         )
         jumped = _materialize(jumped)
-        changed = (
-            jumped.alias("n").join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
+        labels = jumped.drop("_old")
         if changed == 0:
             break
     else:
