@@ -104,14 +104,15 @@ TEXT_RULES: Mapping[str, Rule] = {
 
 
 def order_rules(docs: DataFrame, rules: Mapping[str, Rule], text_col: str = "text",
-                sample_rows: int = 1000) -> list[str]:
+                sample_rows: int = 500) -> list[str]:
     """Rule names by documents rejected per second, the best first.
 
     Measures each rule on at most ``sample_rows`` documents; one that rejects
     none of them comes last, the cheapest of those first.
     """
-    sample = docs.select(F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).limit(sample_rows)
-    sample = sample.repartition(4).persist()
+    # Collected, since a limit reads only the first partitions then; within a plan it would read all.
+    texts = docs.select(F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).limit(sample_rows)
+    sample = docs.sparkSession.createDataFrame(texts.collect(), "text string").persist()
     try:
         rows = sample.count()
         gains = {}
