@@ -95,19 +95,20 @@ def call_pair_report(calls: DataFrame) -> DataFrame:
     ``key`` is 'caller callee'; ``value`` is the digit-grouped call count and
     the mean with three decimals.  When all of a pair's durations are finite
     the mean is computed exactly in decimal and rounded half-even, so the
-    report does not depend on summation order or partitioning; otherwise the
-    double mean prints as 'NaN', 'Infinity' or '-Infinity'.  Other columns:
+    report does not depend on summation order or partitioning; durations too
+    large for that, NaN and infinities go through the double mean.  Other columns:
     ``caller``, ``callee``, ``calls``, ``avg_duration``.
     """
     finite = ~F.isnan("duration") & (F.abs("duration") != float("inf"))
+    exact = F.col("duration").try_cast("decimal(38,10)")
     summary = calls.groupBy("caller", "callee").agg(
         F.count(F.lit(1)).alias("calls"),
         F.avg("duration").alias("avg_duration"),
-        F.sum(F.when(finite, F.col("duration").try_cast("decimal(38,10)"))).alias("_exact_sum"),
-        F.bool_and(finite).alias("_finite"),
+        F.try_sum(F.when(finite, exact)).alias("_exact_sum"),
+        F.bool_and(finite & exact.isNotNull()).alias("_exact"),
     )
     exact_mean = F.bround(F.col("_exact_sum") / F.col("calls").cast("decimal(20,0)"), 3)
-    mean_text = F.when(F.col("_finite"), format_mean(exact_mean, exact=True)).otherwise(
+    mean_text = F.when(F.col("_exact") & exact_mean.isNotNull(), format_mean(exact_mean, exact=True)).otherwise(
         format_mean(F.col("avg_duration"))
     )
     return summary.select(

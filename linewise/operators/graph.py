@@ -29,7 +29,7 @@ def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> Da
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component``: the smallest node of each node's connected component.
 
     ``nodes`` has a ``node`` column; ``edges`` holds ``src, dst`` in both
@@ -38,8 +38,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     so the number of rounds grows with the logarithm of the component
     diameter rather than the diameter itself.
     """
+    edges = _materialize(edges.select("src", "dst"))
     labels = _materialize(nodes.select("node", F.col("node").alias("label")).distinct())
-    for _ in range(max_iterations):
+    changed = True
+    while changed:
         spread = edges.join(labels, edges.src == labels.node).select(
             F.col("dst").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("_old")
         )
@@ -52,24 +54,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
             "node", F.least("label", F.coalesce("_via_label", "label")).alias("label"), "_old"
         )
         jumped = _materialize(jumped)
-        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
+        changed = not jumped.where(F.col("label") != F.col("_old")).isEmpty()
         labels = jumped.drop("_old")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     return labels.select("node", F.col("label").alias("component"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-             max_iterations: int = 500) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """``node, rank`` for a weighted directed graph given as ``src, dst, weight``.
 
     rank(v) = (1 - d)/N + d * (sum over u->v of rank(u) * w(u,v)/W(u) + D/N),
     where W(u) is u's total out-weight and D the rank held by nodes without
-    out-edges.  Iterates from the uniform vector until no rank moves by more
-    than ``tolerance``; ranks sum to 1.
+    out-edges.  Iterates from the uniform vector until all ranks together,
+    which sum to 1, move by no more than ``tolerance``; the remaining error is
+    a few times that share, however many nodes there are.
     """
+    edges = _materialize(edges.select("src", "dst", "weight"))
     nodes = _materialize(
         edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     )
@@ -85,7 +84,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
         "node", F.lit(1.0 / n).alias("rank"), F.coalesce("_out", F.lit(False)).alias("_out")
     ))
     dangling = ranks.where(~F.col("_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iterations):
+    moved = 1.0
+    while moved > tolerance:
         flow = share.join(ranks, share.src == ranks.node).groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("_p")).alias("_in")
         )
@@ -98,31 +98,30 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
         )
         new = _materialize(new)
         step = new.agg(
-            F.max(F.abs(F.col("rank") - F.col("_old"))).alias("moved"),
+            F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("moved"),
             F.sum(F.when(~F.col("_out"), F.col("rank"))).alias("dangling"),
         ).first()
         ranks = new.drop("_old")
         dangling = step.dangling or 0.0
-        if step.moved is None or step.moved <= tolerance:
-            break
-    else:
-        raise RuntimeError("pagerank did not converge")
+        moved = step.moved
     return ranks.select("node", "rank")
 
 
-def bfs_hops(edges: DataFrame, sources: DataFrame, max_hops: int = 100_000) -> DataFrame:
+def bfs_hops(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``node, hops``: fewest directed hops from the ``node`` rows of ``sources``.
 
     Expands one frontier per round: the frontier's out-neighbours that were
-    never reached before become the next frontier.
+    never reached before become the next frontier.  Ends when a round reaches
+    nothing new.  Every frontier is stored once; reached nodes are their union.
     """
+    edges = _materialize(edges.select("src", "dst"))
     frontier = _materialize(sources.select("node").distinct().withColumn("hops", F.lit(0)))
-    reached = frontier
-    for k in range(1, max_hops + 1):
+    reached, hops = frontier, 0
+    while not frontier.isEmpty():
+        hops += 1
         step = edges.join(frontier, edges.src == frontier.node).select(F.col("dst").alias("node")).distinct()
-        step = _materialize(step.join(reached, "node", "left_anti").withColumn("hops", F.lit(k)))
-        if step.limit(1).count() == 0:
-            break
-        reached = _materialize(reached.unionByName(step))
-        frontier = step
+        frontier = _materialize(step.join(reached, "node", "left_anti").withColumn("hops", F.lit(hops)))
+        reached = reached.unionByName(frontier)
+        if hops % 50 == 0:
+            reached = _materialize(reached)  # keeps the plan of a long chain small
     return reached

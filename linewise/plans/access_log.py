@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from linewise.functions.text import clean_line, java_split, java_trim
 from linewise.operators import access_log as ops
-from linewise.sources.tables import read_lines_table, read_table
+from linewise.sources.tables import read_table
 
 SESSION_GAP = "INTERVAL 30 MINUTES"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_lines_table(spark, data_dir, "access_log")
+    return read_table(spark, data_dir, "access_log")
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,10 +178,12 @@ def sampled_access_lines(spark: SparkSession, data_dir: str, fraction: float = 0
                          seed: int = 20170301) -> DataFrame:
     """A reproducible Bernoulli sample of access rows; each row is kept with probability ``fraction``.
 
-    The sample is drawn straight from the scan, so the same seed and files
-    give the same rows whatever the number of cores.
+    A hash of the seed and the row's place in its file decides, so the same
+    files give the same rows however the scan is split.
     """
-    return read_table(spark, data_dir, "access_log").sample(withReplacement=False, fraction=fraction, seed=seed).select(
+    steps = 1 << 40
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index")), F.lit(steps))
+    return read_table(spark, data_dir, "access_log").where(draw < int(fraction * steps)).select(
         "file_name", "line_no", "line", "loaded_at"
     )
 

@@ -135,12 +135,17 @@ def merge_call_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select("caller", "callee", F.col("n").alias("calls"), "total_duration", "avg_duration")
 
 
+#: Tasks that share the calls of one pair.
+SALTS = 32
+
+
 def duration_outliers(spark: SparkSession, data_dir: str, min_calls: int = 5,
                       threshold: float = 3.0) -> DataFrame:
     """Calls more than ``threshold`` population standard deviations from their pair's mean.
 
     Pair statistics are aggregated first (partial aggregation absorbs hot
-    pairs) and joined back on the pair key, so no pair is gathered in a task.
+    pairs).  Joining them back deals each pair's calls over ``SALTS`` tasks,
+    with a copy of its statistics for each, so no pair is gathered in one.
     """
     calls = _calls(spark, data_dir).where(~F.isnan("duration") & (F.abs("duration") != float("inf")))
     stats = (
@@ -149,8 +154,10 @@ def duration_outliers(spark: SparkSession, data_dir: str, min_calls: int = 5,
         .where((F.col("_n") >= min_calls) & (F.col("_sd") > 0))
     )
     z = (F.col("duration") - F.col("_m")) / F.col("_sd")
+    salt = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(SALTS)).cast("int")
+    copies = stats.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return (
-        calls.join(stats, ["caller", "callee"])
+        calls.withColumn("_salt", salt).join(copies, ["caller", "callee", "_salt"])
         .where(F.abs(F.col("duration") - F.col("_m")) > threshold * F.col("_sd"))
         .select("file_name", "line_no", "caller", "callee", "duration", z.alias("z"))
     )

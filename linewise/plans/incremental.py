@@ -31,7 +31,9 @@ def _log_rows(spark: SparkSession, store: str) -> list[tuple[str, int]]:
     """The merge log: one small row per merged batch."""
     try:
         log = spark.read.schema(LOG_SCHEMA).parquet(f"{store}/log")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return [(r.batch_id, r.version) for r in log.collect()]
 

@@ -2,38 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.functions.text import clean_line
 from linewise.operators import lines as ops
 from linewise.session import new_work_path
-from linewise.sources.tables import read_lines_table, read_table
+from linewise.sources.tables import read_table
 from linewise.sources.text import write_key_value_text
 
-# A rule table is a small, fixed lookup; refuse anything that is not.
-MAX_RULES = 10_000
+# One pass over the lines applies this many rules; more would make too large an expression.
+RULES_PER_PASS = 200
 
 # Heavy-hitter thresholds for frequent lines, as shares of all lines.
 REPORT_SHARE = 0.0045
 CANDIDATE_SHARE = 0.003
-SAMPLE_ROWS = 2_000_000
+TRACKED_LINES = 10_000
 
 
-def _lines(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    """The text lines; ``spread`` spreads a small scan over all cores for regex-heavy work."""
-    if spread:
-        return read_lines_table(spark, data_dir, "text_lines")
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "text_lines")
 
 
 def enabled_rules(spark: SparkSession, data_dir: str) -> list[tuple[int, str]]:
     """The enabled scan rules as (rule_id, pattern), in rule order."""
     rules = read_table(spark, data_dir, "scan_rules").where(F.col("enabled"))
-    rows = rules.select("rule_id", "pattern").orderBy("rule_id").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} enabled scan rules")
-    return [(r.rule_id, r.pattern) for r in rows]
+    return [(r.rule_id, r.pattern) for r in rules.select("rule_id", "pattern").orderBy("rule_id").collect()]
+
+
+def _rule_matches(lines: DataFrame, rules: list[tuple[int, str]], text: Column, keys: list[str]) -> DataFrame:
+    """One row per rule and matching line, the rules applied in groups."""
+    groups = [rules[i:i + RULES_PER_PASS] for i in range(0, len(rules), RULES_PER_PASS)] or [[]]
+    return reduce(DataFrame.unionByName, [ops.scan_rule_matches(lines, group, text, keys) for group in groups])
 
 
 def rule_pattern(spark: SparkSession, data_dir: str, rule_id: int = 1) -> str:
@@ -63,7 +65,7 @@ def regex_scan(spark: SparkSession, data_dir: str, pattern: str | None = None) -
     """Lines containing a match of ``pattern`` (default: scan rule 1) with the first match's groups."""
     if pattern is None:
         pattern = rule_pattern(spark, data_dir, 1)
-    lines = _lines(spark, data_dir, spread=True)
+    lines = _lines(spark, data_dir)
     return ops.regex_scan(lines, pattern, text=clean_line(F.col("line"))).select(
         "file_name", "line_no", "line", "groups"
     )
@@ -71,16 +73,16 @@ def regex_scan(spark: SparkSession, data_dir: str, pattern: str | None = None) -
 
 def regex_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every enabled scan rule applied to every line in one pass: one row per match."""
-    lines = _lines(spark, data_dir, spread=True)
-    return ops.scan_rule_matches(
+    lines = _lines(spark, data_dir)
+    return _rule_matches(
         lines, enabled_rules(spark, data_dir), clean_line(F.col("line")), ["file_name", "line_no"]
     )
 
 
 def regex_rule_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per enabled rule: matching lines and distinct matching line texts, zero included."""
-    lines = _lines(spark, data_dir, spread=True).withColumn("s", clean_line(F.col("line")))
-    matches = ops.scan_rule_matches(lines, enabled_rules(spark, data_dir), F.col("s"), ["s"])
+    lines = _lines(spark, data_dir).withColumn("s", clean_line(F.col("line")))
+    matches = _rule_matches(lines, enabled_rules(spark, data_dir), F.col("s"), ["s"])
     counts = matches.groupBy("rule_id").agg(
         F.count(F.lit(1)).alias("matched_rows"), F.countDistinct("s").alias("distinct_lines")
     )
@@ -94,29 +96,20 @@ def regex_rule_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_lines(spark: SparkSession, data_dir: str, report_share: float = REPORT_SHARE,
-                          candidate_share: float = CANDIDATE_SHARE, sample_rows: int = SAMPLE_ROWS,
-                          seed: int = 7) -> DataFrame:
+                          candidate_share: float = CANDIDATE_SHARE) -> DataFrame:
     """Lines making up a large share of all lines, with their counts.
 
-    Two passes and no shuffle of all distinct lines.  A Bernoulli sample of
-    about ``sample_rows`` rows nominates the lines whose sample share reaches
-    ``candidate_share``; there are at most ``1 / candidate_share`` of them, a
-    proven size bound, so the set is broadcast.  A second scan counts the
-    candidates exactly, and lines whose count reaches ``report_share`` of all
-    lines are reported.  With the defaults every line holding 0.5% or more of
-    all lines appears and none below 0.45% does.
+    Two passes and no shuffle of all distinct lines.  A frequent-items sketch
+    that tracks ``TRACKED_LINES`` lines nominates at most
+    ``1 / candidate_share`` of them, a proven size bound, so the set is
+    broadcast.  A second scan counts the candidates exactly, and lines whose
+    count reaches ``report_share`` of all lines are reported.
     """
     lines = _lines(spark, data_dir).select(clean_line(F.col("line")).alias("line"))
     total = lines.count()
-    fraction = min(1.0, sample_rows / max(total, 1))
-    sample = lines.sample(fraction=fraction, seed=seed) if fraction < 1.0 else lines
-    sampled = max(1.0, total * fraction)
-    candidates = (
-        sample.groupBy("line")
-        .agg(F.count(F.lit(1)).alias("c"))
-        .where(F.col("c") >= candidate_share * sampled)
-        .select("line")
-    )
+    most = int(1 / candidate_share)
+    top = lines.agg(F.expr(f"approx_top_k(line, {most}, {TRACKED_LINES})").alias("top"))
+    candidates = top.select(F.explode("top.item").alias("line"))
     counted = lines.join(F.broadcast(candidates), "line", "left_semi").groupBy("line").agg(
         F.count(F.lit(1)).alias("n_est")
     )

@@ -56,23 +56,13 @@ def write_cluster_sorted_pairs(pairs: DataFrame, path: str, files: int = 8) -> N
     write_key_value_text(laid_out, path, ["first"], ["second"])
 
 
-def read_cluster_sorted_pairs(spark: SparkSession, path: str, max_files: int = 8) -> DataFrame:
-    """Read written pair files back with ``part``, the file's rank in name order.
-
-    The folder holds at most ``max_files`` part files, so their names are a
-    bounded lookup that is safe to bring to the driver.
-    """
+def read_cluster_sorted_pairs(spark: SparkSession, path: str) -> DataFrame:
+    """Read written pair files back with ``part``, the file's rank in name order."""
     raw = spark.read.text(path).select("value", F.col("_metadata.file_name").alias("file"))
-    names = sorted(r.file for r in raw.select("file").distinct().limit(max_files + 1).collect())
-    if len(names) > max_files:
-        raise ValueError(f"{path} holds more than {max_files} part files")
-    rank = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(i))])
+    names = sorted(row.file for row in raw.select("file").distinct().collect())
+    ranks = spark.createDataFrame([(name, i) for i, name in enumerate(names)], "file string, part int")
     fields = F.split("value", "\t")
-    return raw.select(
-        rank[F.col("file")].cast("int").alias("part"),
-        fields[0].cast("int").alias("first"),
-        fields[1].cast("int").alias("second"),
-    )
+    return raw.join(ranks, "file").select("part", fields[0].cast("int").alias("first"), fields[1].cast("int").alias("second"))
 
 
 def cluster_sorted_pairs(spark: SparkSession, data_dir: str, files: int = 8,
@@ -86,4 +76,4 @@ def cluster_sorted_pairs(spark: SparkSession, data_dir: str, files: int = 8,
     if output_path is None:
         output_path = new_work_path(spark, "cluster-sorted-pairs")
     write_cluster_sorted_pairs(_pairs(spark, data_dir), output_path, files)
-    return read_cluster_sorted_pairs(spark, output_path, files)
+    return read_cluster_sorted_pairs(spark, output_path)

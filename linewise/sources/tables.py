@@ -16,30 +16,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when a scan yields fewer partitions than that.
-
-    A parquet file is split by row group, so a small table may arrive in one
-    or two partitions and leave most cores idle during CPU-heavy parsing.
-    Large inputs yield plenty of splits and are returned untouched, without
-    an extra shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) plan the scan as they are.
-        return df
-    if splits < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_lines_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a raw line table for CPU-heavy parsing, spread over the cores if it is small."""
-    return spread_small_scan(read_table(spark, data_dir, name))
-
-
 def write_table(
     df: DataFrame,
     path: str,
@@ -52,6 +28,9 @@ def write_table(
     in ``df`` are replaced (dynamic partition overwrite), so re-running a load
     for the same input replaces what it wrote and leaves other partitions alone.
     """
+    if partition_by:
+        # Gather each partition's rows first, or every task writes a file into every partition.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")

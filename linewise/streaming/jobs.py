@@ -1,8 +1,10 @@
 """The line jobs as streaming queries over a landing folder of raw line files.
 
-Each function starts its queries, processes every file available in
-``landing`` and stops; calling it again with the same ``state`` folder
-resumes from the checkpoints and processes only files that arrived since.
+Each function starts its queries and returns them.  By default they process
+every file available in ``landing`` and stop; with ``every`` (such as
+``"10 seconds"``) they keep running and pick up files as they land.  Starting
+again with the same ``state`` folder resumes from the checkpoints and processes
+only files that arrived since.
 Results go under ``out``; the ``read_*`` functions return them.
 """
 
@@ -12,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from linewise.functions.text import clean_line
@@ -19,30 +22,34 @@ from linewise.operators import access_log as access_ops
 from linewise.operators import calls as call_ops
 from linewise.operators import ledger as ledger_ops
 from linewise.operators import lines as line_ops
-from linewise.streaming.runner import append_files, landing_stream, read_changelog, run_available, upsert
+from linewise.streaming.runner import append_files, landing_stream, read_changelog, start, upsert
 
 PATH_KEYS = ["day", "seg1", "seg2", "seg3"]
 
 
-def stream_access_log_counts(spark: SparkSession, landing: str, schema: StructType, out: str, state: str) -> None:
+def stream_access_log_counts(spark: SparkSession, landing: str, schema: StructType, out: str, state: str,
+        every: str | None = None) -> list[StreamingQuery]:
     """Day and path hits kept current; bad lines go to ``out/rejects`` instead of stopping the stream."""
     lines = landing_stream(spark, landing, schema)
     counts = access_ops.access_log_counts(lines, on_error="drop")
-    run_available(upsert(counts, f"{out}/counts", f"{state}/counts", "access_log_counts"))
+    queries = [start(upsert(counts, f"{out}/counts", f"{state}/counts", "access_log_counts"), every)]
     rejects = access_ops.access_log_rejects(landing_stream(spark, landing, schema))
-    run_available(append_files(rejects.select("file_name", "line_no", "line"), f"{out}/rejects",
-                               f"{state}/rejects", "access_log_rejects"))
+    queries.append(start(append_files(rejects.select("file_name", "line_no", "line"), f"{out}/rejects",
+                               f"{state}/rejects", "access_log_rejects"), every))
+    return queries
 
 
 def read_access_log_counts(spark: SparkSession, out: str) -> DataFrame:
     return read_changelog(spark, f"{out}/counts", PATH_KEYS, ["hits"])
 
 
-def stream_access_rejects(spark: SparkSession, landing: str, schema: StructType, out: str, state: str) -> None:
+def stream_access_rejects(spark: SparkSession, landing: str, schema: StructType, out: str, state: str,
+        every: str | None = None) -> list[StreamingQuery]:
     """Append-only quarantine feed of access lines the parser cannot read."""
     rejects = access_ops.access_log_rejects(landing_stream(spark, landing, schema))
-    run_available(append_files(rejects.select("file_name", "line_no", "line"), f"{out}/rejects",
-                               f"{state}/rejects", "access_rejects"))
+    queries = [start(append_files(rejects.select("file_name", "line_no", "line"), f"{out}/rejects",
+                               f"{state}/rejects", "access_rejects"), every)]
+    return queries
 
 
 def read_appended(spark: SparkSession, path: str) -> DataFrame:
@@ -50,35 +57,41 @@ def read_appended(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def stream_call_pair_stats(spark: SparkSession, landing: str, schema: StructType, out: str, state: str) -> None:
+def stream_call_pair_stats(spark: SparkSession, landing: str, schema: StructType, out: str, state: str,
+        every: str | None = None) -> list[StreamingQuery]:
     """Calls and mean duration per directed pair, kept current."""
     calls = call_ops.parse_calls(landing_stream(spark, landing, schema), on_error="drop")
     stats = calls.groupBy("caller", "callee").agg(
         F.count(F.lit(1)).alias("calls"), F.avg("duration").alias("avg_duration")
     )
-    run_available(upsert(stats, f"{out}/stats", f"{state}/stats", "call_pair_stats"))
+    queries = [start(upsert(stats, f"{out}/stats", f"{state}/stats", "call_pair_stats"), every)]
+    return queries
 
 
 def read_call_pair_stats(spark: SparkSession, out: str) -> DataFrame:
     return read_changelog(spark, f"{out}/stats", ["caller", "callee"], ["calls", "avg_duration"])
 
 
-def stream_monthly_totals(spark: SparkSession, landing: str, schema: StructType, out: str, state: str) -> None:
+def stream_monthly_totals(spark: SparkSession, landing: str, schema: StructType, out: str, state: str,
+        every: str | None = None) -> list[StreamingQuery]:
     """Month-of-year totals kept current; bad lines go to ``out/rejects``."""
     ledger = ledger_ops.parse_ledger(landing_stream(spark, landing, schema), on_error="drop")
-    run_available(upsert(ledger_ops.monthly_totals(ledger), f"{out}/totals", f"{state}/totals", "monthly_totals"))
+    queries = [start(upsert(ledger_ops.monthly_totals(ledger), f"{out}/totals", f"{state}/totals", "monthly_totals"), every)]
     rejects = ledger_ops.ledger_rejects(landing_stream(spark, landing, schema))
-    run_available(append_files(rejects, f"{out}/rejects", f"{state}/rejects", "ledger_rejects"))
+    queries.append(start(append_files(rejects, f"{out}/rejects", f"{state}/rejects", "ledger_rejects"), every))
+    return queries
 
 
 def read_monthly_totals(spark: SparkSession, out: str) -> DataFrame:
     return read_changelog(spark, f"{out}/totals", ["month"], ["total"])
 
 
-def stream_line_counts(spark: SparkSession, landing: str, schema: StructType, out: str, state: str) -> None:
+def stream_line_counts(spark: SparkSession, landing: str, schema: StructType, out: str, state: str,
+        every: str | None = None) -> list[StreamingQuery]:
     """Whole-line counts kept current as lines arrive."""
     counts = line_ops.line_counts(landing_stream(spark, landing, schema))
-    run_available(upsert(counts, f"{out}/counts", f"{state}/counts", "line_counts"))
+    queries = [start(upsert(counts, f"{out}/counts", f"{state}/counts", "line_counts"), every)]
+    return queries
 
 
 def read_line_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -86,20 +99,27 @@ def read_line_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_regex_alerts(spark: SparkSession, landing: str, schema: StructType, rules: Sequence[tuple[int, str]],
-                        out: str, state: str) -> None:
+                        out: str, state: str,
+        every: str | None = None) -> list[StreamingQuery]:
     """Append one alert per (enabled rule, arriving line) where the rule matches."""
     lines = landing_stream(spark, landing, schema)
     alerts = line_ops.scan_rule_matches(lines, rules, clean_line(F.col("line")), ["file_name", "line_no"])
-    run_available(append_files(alerts, f"{out}/alerts", f"{state}/alerts", "regex_alerts"))
+    queries = [start(append_files(alerts, f"{out}/alerts", f"{state}/alerts", "regex_alerts"), every)]
+    return queries
 
 
-def stream_dedup_access_lines(spark: SparkSession, landing: str, schema: StructType, out: str, state: str) -> None:
-    """Append each (file_name, line_no) once: its first delivery.
+def stream_dedup_access_lines(spark: SparkSession, landing: str, schema: StructType, out: str, state: str,
+        every: str | None = None) -> list[StreamingQuery]:
+    """Each (file_name, line_no) once: its delivery with the earliest ``loaded_at``, unstamped ones first.
 
-    The streaming deduplication keeps every key seen in the state store, so
-    a re-delivery is dropped however late it arrives.  Files land in
-    delivery order and are read oldest first.
+    The state keeps the earliest delivery seen for every key, so the result
+    does not depend on the order in which rows or files arrive.
     """
-    lines = landing_stream(spark, landing, schema).select("file_name", "line_no", "line", "loaded_at")
-    first = lines.dropDuplicates(["file_name", "line_no"])
-    run_available(append_files(first, f"{out}/first", f"{state}/first", "dedup_access_lines"))
+    lines = landing_stream(spark, landing, schema)
+    first = lines.groupBy("file_name", "line_no").agg(F.min(F.struct("loaded_at", "line")).alias("_first"))
+    first = first.select("file_name", "line_no", "_first.line", "_first.loaded_at")
+    return [start(upsert(first, f"{out}/first", f"{state}/first", "dedup_access_lines"), every)]
+
+
+def read_first_deliveries(spark: SparkSession, out: str) -> DataFrame:
+    return read_changelog(spark, f"{out}/first", ["file_name", "line_no"], ["line", "loaded_at"])

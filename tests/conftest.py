@@ -11,10 +11,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from table_folders import data_root
 
 
 @pytest.fixture(scope="session")

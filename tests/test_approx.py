@@ -11,7 +11,7 @@ import pytest
 
 from linewise.plans import access_log, calls, lines
 
-from conftest import data_root
+from table_folders import data_root
 
 
 @pytest.fixture(scope="module")
@@ -50,10 +50,10 @@ def test_frequent_lines_thresholds(spark, data_dir):
     assert all(counts[l] >= 0.004 * total and abs(got[l] - counts[l]) <= 0.001 * total for l in got)
 
 
-def test_frequent_lines_sampling_path(spark, data_dir):
+def test_frequent_lines_are_counted_exactly(spark, data_dir):
     counts = {r.line: r.n for r in lines.line_counts(spark, data_dir).collect()}
     total = sum(counts.values())
-    got = {r.line: r.n_est for r in lines.approx_frequent_lines(spark, data_dir, sample_rows=2000).collect()}
+    got = {r.line: r.n_est for r in lines.approx_frequent_lines(spark, data_dir).collect()}
     assert {l for l, n in counts.items() if n >= 0.005 * total} <= got.keys()
     assert all(got[l] == counts[l] for l in got)
 

@@ -9,7 +9,7 @@ import pytest
 
 from linewise.plans import calls, graph
 
-from conftest import data_root
+from table_folders import data_root
 
 
 @pytest.fixture(scope="module")

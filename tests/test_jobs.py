@@ -179,3 +179,11 @@ def test_aggregation_shuffles_once(spark):
     plan = ops.access_log_counts(df, on_error="drop")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "partial_count" in plan
+
+
+def test_report_means_of_very_large_durations(spark):
+    from linewise.operators.calls import call_pair_report
+
+    calls = spark.createDataFrame([("a", "b", 1e30), ("a", "c", 1e30), ("a", "c", 2.0)], "caller string, callee string, duration double")
+    values = {r.key: r.value.split(" ") for r in call_pair_report(calls).collect()}
+    assert [float(values[k][1].replace(",", "")) for k in ("a b", "a c")] == [1e30, 5e29]

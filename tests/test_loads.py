@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linewise.plans import access_log, calls, ledger, lines, loads, pairs
 
-from conftest import data_root
+from table_folders import data_root
 
 
 @pytest.fixture(scope="module")

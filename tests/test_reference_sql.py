@@ -10,7 +10,7 @@ from linewise.plans import access_log, access_log_sql, calls, calls_sql, ledger,
 from linewise.plans import pairs, pairs_sql
 
 from compare import assert_same_rows, duckdb_rows
-from conftest import data_root
+from table_folders import data_root
 
 TABLES = ["access_log", "call_log", "ledger_lines", "int_pairs", "text_lines", "scan_rules"]
 
