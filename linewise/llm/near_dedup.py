@@ -11,8 +11,11 @@
    components is missed, and a bucket full of near copies costs as many
    comparisons as it has members, not their square.
 3. A comparison counts equal signature bits, corrects for those equal by
-   chance, and drops pairs whose estimate is far below the threshold.  The
-   rest are confirmed on their full shingle sets.
+   chance, and drops pairs whose estimate is far below the threshold.  It also
+   drops pairs that cannot reach it because too many of their shingles occur
+   in no other candidate: a copy with many edits of its own is ruled out
+   against its whole group at once.  The rest are confirmed on their full
+   shingle sets.
 """
 
 from __future__ import annotations
@@ -34,8 +37,8 @@ MINIMA = BANDS * BAND_ROWS
 BITS = 2
 PLANE_WORDS = -(-MINIMA // 64)
 
-#: The estimate's standard error is below 0.036, so true links fall below this margin about once in 10**7.
-MARGIN = 0.19
+#: The estimate's standard error is below 0.036, so a true link falls below this margin about three times in a million.
+MARGIN = 0.16
 
 _random = np.random.default_rng(20_11)
 _FACTORS = (_random.integers(0, 1 << 32, MINIMA, np.uint32) | np.uint32(1))[:, None]
@@ -118,6 +121,15 @@ def _sets(words: int):
     return run
 
 
+def _short_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per shingle, by the upper half of its hash; halves that meet only make a shingle seem less rare."""
+    for batch in batches:
+        for id_, found in zip(batch.column(0), batch.column(1), strict=True):
+            short = np.frombuffer(found.as_buffer(), "<u4")[1::2].view(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array([id_.as_py()] * len(short), batch.column(0).type),
+                                              pa.array(short)], names=["id", "shingle"])
+
+
 def _confirm(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,13 +172,24 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     leaders = stored(members.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("_last"))
                      .where("leader < _last").drop("_last"), "leaders")
     members = stored(members.join(leaders, "bucket"), "members")
-    signatures = classes.select("id", "signature")
+    wanted = members.select("id").distinct()
+    sets = stored(texts.join(wanted, "id", "left_semi").mapInArrow(_sets(words), f"id {id_type}, found binary")
+                  .dropDuplicates(["id"]), "sets")
+    own = (sets.mapInArrow(_short_shingles, f"id {id_type}, shingle int").groupBy("shingle")
+           .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")).where("n = 1").groupBy("id").agg(
+               F.count(F.lit(1)).alias("own")))
+    size = (F.octet_length("found") / 8).cast("long")
+    sizes = sets.select("id", size.alias("size")).join(own, "id", "left")
+    signatures = stored(classes.select("id", "signature").join(sizes, "id").select(
+        "id", F.struct("signature", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common")).alias("s")),
+        "signatures")
+
+    def may_link(a: Column, b: Column) -> Column:
+        shared = F.least(a.common, b.common)
+        return ((100 * shared >= percent * (a.size + b.size - shared))
+                & (estimated_similarity(a.signature, b.signature) >= percent / 100 - MARGIN))
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = stored(pairs, f"{name}-candidates")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        sets = stored(texts.join(wanted, "id", "left_semi").mapInArrow(_sets(words), f"id {id_type}, found binary")
-                      .dropDuplicates(["id"]), f"{name}-sets")
         both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("found").alias("left")), "a")
                 .join(sets.select(F.col("id").alias("b"), F.col("found").alias("right")), "b"))
         return stored(both.select("a", "b", "left", "right").mapInArrow(
@@ -177,11 +200,10 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         edges = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         return connected_components(edges.select(F.col("src").alias("node")).distinct(), edges)
 
-    close = percent / 100 - MARGIN
     with_leader = members.where("leader < id").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    with_leader = (with_leader.join(signatures.select(F.col("id").alias("a"), F.col("signature").alias("sa")), "a")
-                   .join(signatures.select(F.col("id").alias("b"), F.col("signature").alias("sb")), "b")
-                   .where(estimated_similarity(F.col("sa"), F.col("sb")) >= close).select("a", "b"))
+    with_leader = (with_leader.join(signatures.select(F.col("id").alias("a"), F.col("s").alias("sa")), "a")
+                   .join(signatures.select(F.col("id").alias("b"), F.col("s").alias("sb")), "b")
+                   .where(may_link(F.col("sa"), F.col("sb"))).select("a", "b"))
     links = confirmed(with_leader, "leader")
     labels = components(links)
 
@@ -191,15 +213,15 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     placed = stored(
         members.where("leader < id").join(label, "id", "left").join(leader_label, "leader", "left")
         .join(signatures, "id")
-        .select("bucket", "id", "signature", F.coalesce("component", "id").alias("component"),
+        .select("bucket", "id", "s", F.coalesce("component", "id").alias("component"),
                 F.coalesce("home", "leader").alias("home")), "placed")
     outside = placed.where("component != home").select(
-        "bucket", F.col("id").alias("a"), F.col("component").alias("ca"), F.col("signature").alias("sa"))
+        "bucket", F.col("id").alias("a"), F.col("component").alias("ca"), F.col("s").alias("sa"))
     others = placed.select("bucket", F.col("id").alias("b"), F.col("component").alias("cb"), "home",
-                           F.col("signature").alias("sb"))
+                           F.col("s").alias("sb"))
     across = outside.join(others, (outside.bucket == others.bucket) & (F.col("ca") != F.col("cb"))
                           & ((F.col("cb") == F.col("home")) | (F.col("a") < F.col("b")))
-                          & (estimated_similarity(F.col("sa"), F.col("sb")) >= close)).select("a", "b").distinct()
+                          & may_link(F.col("sa"), F.col("sb"))).select("a", "b").distinct()
     more = confirmed(across, "across")
     if not more.isEmpty():
         labels = components(links.unionByName(more))
