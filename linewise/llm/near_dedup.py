@@ -180,8 +180,8 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                F.count(F.lit(1)).alias("own")))
     size = (F.octet_length("found") / 8).cast("long")
     sizes = sets.select("id", size.alias("size")).join(own, "id", "left")
-    signatures = stored(classes.select("id", "signature").join(sizes, "id").select(
-        "id", F.struct("signature", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common")).alias("s")),
+    signatures = stored(classes.select("id", "bands", "signature").join(sizes, "id").select(
+        "id", F.struct("signature", "bands", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common")).alias("s")),
         "signatures")
 
     def may_link(a: Column, b: Column) -> Column:
@@ -208,6 +208,7 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     labels = components(links)
 
     # What is left: pairs of one bucket, neither its leader, in different components.
+    # A pair that shares several buckets is taken from the first of them only.
     label = labels.select(F.col("node").alias("id"), "component")
     leader_label = labels.select(F.col("node").alias("leader"), F.col("component").alias("home"))
     placed = stored(
@@ -221,7 +222,8 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                            F.col("s").alias("sb"))
     across = outside.join(others, (outside.bucket == others.bucket) & (F.col("ca") != F.col("cb"))
                           & ((F.col("cb") == F.col("home")) | (F.col("a") < F.col("b")))
-                          & may_link(F.col("sa"), F.col("sb"))).select("a", "b").distinct()
+                          & may_link(F.col("sa"), F.col("sb"))
+                          & (outside.bucket == F.array_min(F.array_intersect("sa.bands", "sb.bands")))).select("a", "b").distinct()
     more = confirmed(across, "across")
     if not more.isEmpty():
         labels = components(links.unionByName(more))
