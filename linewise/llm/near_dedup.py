@@ -12,10 +12,11 @@
    comparisons as it has members, not their square.
 3. A comparison counts equal signature bits, corrects for those equal by
    chance, and drops pairs whose estimate is far below the threshold.  It also
-   drops pairs that cannot reach it because too many of their shingles occur
-   in no other candidate: a copy with many edits of its own is ruled out
-   against its whole group at once.  The rest are confirmed on their full
-   shingle sets.
+   drops pairs that provably cannot reach it: those with too many shingles
+   that occur in no other candidate, and those whose parity bitmaps differ in
+   too many bits, as each such bit takes a shingle that only one of them has.
+   So edited copies just below the threshold are told apart without their
+   sets.  The rest are confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -40,6 +41,9 @@ PLANE_WORDS = -(-MINIMA // 64)
 #: The estimate's standard error is below 0.036, so a true link falls below this margin about three times in a million.
 MARGIN = 0.16
 
+#: Size of a parity bitmap in 64-bit words.
+PARITY_WORDS = 16
+
 _random = np.random.default_rng(20_11)
 _FACTORS = (_random.integers(0, 1 << 32, MINIMA, np.uint32) | np.uint32(1))[:, None]
 _OFFSETS = _random.integers(0, 1 << 32, MINIMA, np.uint32)[:, None]
@@ -81,6 +85,20 @@ def signature(smallest: np.ndarray) -> list[int]:
     return packed.reshape(-1).view("<i8").tolist()
 
 
+def parity(found: np.ndarray) -> list[int]:
+    """A bitmap in which every shingle of the set flips one bit."""
+    hits = np.bincount((found >> np.uint64(20)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
+    return np.packbits((hits & 1).astype(np.uint8)).view("<i8").tolist()
+
+
+def least_difference(a: Column, b: Column) -> Column:
+    """From two parity bitmaps, a number of shingles that at least are in one set only."""
+    differing = F.lit(0)
+    for word in range(PARITY_WORDS):
+        differing = differing + F.bit_count(a[word].bitwiseXOR(b[word]))
+    return differing
+
+
 def estimated_similarity(a: Column, b: Column) -> Column:
     """Jaccard similarity from two signatures, corrected for bits that are equal by chance."""
     differing = F.lit(0)
@@ -113,11 +131,22 @@ def _sketch(words: int):
     return run
 
 
+def may_link(a: Column, b: Column, percent: int) -> Column:
+    """False for pairs that surely, or but for a few in a million, are less similar than ``percent`` / 100."""
+    both, shared = a.size + b.size, F.least(a.common, b.common)
+    return ((100 * shared >= percent * (both - shared))
+            & ((100 + percent) * least_difference(a.parity, b.parity) <= (100 - percent) * both)
+            & (estimated_similarity(a.signature, b.signature) >= percent / 100 - MARGIN))
+
+
 def _sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingles(text.as_py() or "", words).tobytes() for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["id", "found"])
+            found = [shingles(text.as_py() or "", words) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), pa.array([x.tobytes() for x in found], pa.binary()),
+                pa.array([parity(x) for x in found], pa.list_(pa.int64())),
+            ], names=["id", "found", "parity"])
     return run
 
 
@@ -173,21 +202,16 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                      .where("leader < _last").drop("_last"), "leaders")
     members = stored(members.join(leaders, "bucket"), "members")
     wanted = members.select("id").distinct()
-    sets = stored(texts.join(wanted, "id", "left_semi").mapInArrow(_sets(words), f"id {id_type}, found binary")
-                  .dropDuplicates(["id"]), "sets")
-    own = (sets.mapInArrow(_short_shingles, f"id {id_type}, shingle int").groupBy("shingle")
+    sets = stored(texts.join(wanted, "id", "left_semi").mapInArrow(
+        _sets(words), f"id {id_type}, found binary, parity array<long>").dropDuplicates(["id"]), "sets")
+    own = (sets.select("id", "found").mapInArrow(_short_shingles, f"id {id_type}, shingle int").groupBy("shingle")
            .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")).where("n = 1").groupBy("id").agg(
                F.count(F.lit(1)).alias("own")))
     size = (F.octet_length("found") / 8).cast("long")
-    sizes = sets.select("id", size.alias("size")).join(own, "id", "left")
+    sizes = sets.select("id", "parity", size.alias("size")).join(own, "id", "left")
+    common = F.col("size") - F.coalesce("own", F.lit(0))
     signatures = stored(classes.select("id", "bands", "signature").join(sizes, "id").select(
-        "id", F.struct("signature", "bands", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common")).alias("s")),
-        "signatures")
-
-    def may_link(a: Column, b: Column) -> Column:
-        shared = F.least(a.common, b.common)
-        return ((100 * shared >= percent * (a.size + b.size - shared))
-                & (estimated_similarity(a.signature, b.signature) >= percent / 100 - MARGIN))
+        "id", F.struct("signature", "bands", "parity", "size", common.alias("common")).alias("s")), "signatures")
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("found").alias("left")), "a")
@@ -203,7 +227,7 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     with_leader = members.where("leader < id").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     with_leader = (with_leader.join(signatures.select(F.col("id").alias("a"), F.col("s").alias("sa")), "a")
                    .join(signatures.select(F.col("id").alias("b"), F.col("s").alias("sb")), "b")
-                   .where(may_link(F.col("sa"), F.col("sb"))).select("a", "b"))
+                   .where(may_link(F.col("sa"), F.col("sb"), percent)).select("a", "b"))
     links = confirmed(with_leader, "leader")
     labels = components(links)
 
@@ -222,7 +246,7 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                            F.col("s").alias("sb"))
     across = outside.join(others, (outside.bucket == others.bucket) & (F.col("ca") != F.col("cb"))
                           & ((F.col("cb") == F.col("home")) | (F.col("a") < F.col("b")))
-                          & may_link(F.col("sa"), F.col("sb"))
+                          & may_link(F.col("sa"), F.col("sb"), percent)
                           & (outside.bucket == F.array_min(F.array_intersect("sa.bands", "sb.bands")))).select("a", "b").distinct()
     more = confirmed(across, "across")
     if not more.isEmpty():

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from linewise.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, encode_texts, read_ranks
 from linewise.llm.exact_dedup import drop_copies, find_copies, grow_directory
-from linewise.llm.near_dedup import drop_near_copies, find_near_copies
+from linewise.llm.near_dedup import PARITY_WORDS, drop_near_copies, find_near_copies, parity
 from linewise.llm.packing import pack_documents
 from linewise.llm.quality_rules import TEXT_RULES, keep_good, measure_documents
 
@@ -111,6 +111,36 @@ def test_near_copies(docs, empty):
     assert find_near_copies(empty).count() == 0
 
 
+def test_near_copies_on_both_sides_of_the_threshold(spark):
+    random = np.random.default_rng(3)
+    base = [f"w{i}" for i in range(200)]
+    texts = []  # made-up copies of one text, each with its own edits: 0.7 to 0.9 similar to it, less to one another
+    for n in range(90):
+        words = base.copy()
+        for at in random.choice(200, 5 + n % 15, replace=False):
+            words[at] = f"edit{random.integers(40)}"
+        texts.append(words)
+    sets = [set(zip(x, x[1:], strict=False)) for x in texts]
+    home = list(range(len(texts)))
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets) if 100 * len(a & b) >= 80 * len(a | b)]
+    for _ in home:
+        for i, j in links:
+            home[i] = home[j] = min(home[i], home[j])
+    assert 1 < len(set(home)) < len(home)
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in find_near_copies(docs, words=2).collect()} == dict(enumerate(home))
+
+
+def test_parity_bitmaps_differ_in_no_more_bits_than_the_sets_in_shingles():
+    random = np.random.default_rng(4)
+    for size in (1, 50, 3000):
+        a = np.unique(random.integers(0, 1 << 64, size, np.uint64))
+        b = np.union1d(a[size // 4:], random.integers(0, 1 << 64, size // 5, np.uint64))
+        bits = sum(((x ^ y) & ((1 << 64) - 1)).bit_count() for x, y in zip(parity(a), parity(b), strict=True))
+        assert len(parity(a)) == PARITY_WORDS and bits <= len(np.setxor1d(a, b))
+        assert size == 3000 or bits >= 0.8 * len(np.setxor1d(a, b))
+
+
 def test_quality_measures(docs, empty):
     for row in measure_documents(docs).collect():
         text = TEXTS[row.doc_id] or ""
