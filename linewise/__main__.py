@@ -8,6 +8,7 @@ from __future__ import annotations
 import argparse
 import sys
 
+from linewise.operators.access_log import LOG_FORMATS
 from linewise.plans.jobs import INPUT_FORMATS, JOBS
 
 
@@ -19,6 +20,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--input-format", choices=INPUT_FORMATS, default="parquet")
     parser.add_argument("--on-error", choices=("fail", "drop"), default=None)
     parser.add_argument("--rejects", default=None, help="folder for the quarantine table")
+    parser.add_argument("--log-format", choices=LOG_FORMATS, default=None, help="access-log: format of the lines")
+    parser.add_argument("--methods", nargs="+", default=None, help="access-log: methods to strip, as GET POST")
+    parser.add_argument("--protocols", nargs="+", default=None, help="access-log: protocols to strip, as HTTP/1.1")
     args = parser.parse_args(argv)
 
     from pyspark.sql import SparkSession
@@ -29,6 +33,9 @@ def main(argv: list[str] | None = None) -> int:
         options["on_error"] = args.on_error
     if args.rejects is not None:
         options["rejects_path"] = args.rejects
+    for name in ("log_format", "methods", "protocols"):
+        if getattr(args, name) is not None:
+            options[name] = getattr(args, name)
     try:
         JOBS[args.job](spark, args.input, args.output, **options)
     except Exception as exc:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linewise.functions.numbers import parse_int32
 from linewise.functions.text import clean_line, java_split
+from linewise.operators.aggregates import sum_by
 from linewise.operators.errors import bad_line_message, keep_good
 from linewise.operators.staging import evaluate_once
 
@@ -62,4 +63,4 @@ def wrap_int32(total: Column) -> Column:
 
 def monthly_totals(ledger: DataFrame) -> DataFrame:
     """Exact signed total per month of year, all years and wallets together."""
-    return ledger.groupBy("month").agg(F.sum(F.col("amount").cast("bigint")).alias("total"))
+    return sum_by(ledger, ["month"], "amount")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linewise.functions.regex import capture_group_count, regex_groups
 from linewise.functions.text import clean_line, drop_bom, whitespace_tokens
+from linewise.operators.aggregates import count_by
 
 
 def line_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -17,11 +18,7 @@ def line_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
     Lines are compared exactly after dropping one leading BOM and one trailing
     CR: nothing is split, trimmed, case-folded or normalized.
     """
-    return (
-        lines.select(clean_line(F.col(line_col)).alias("line"))
-        .groupBy("line")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    return count_by(lines.select(clean_line(F.col(line_col)).alias("line")), ["line"])
 
 
 def word_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linewise.functions.text import clean_line, java_split, java_trim
 from linewise.operators import access_log as ops
+from linewise.operators.aggregates import count_by
 from linewise.sources.tables import read_table
 
 SESSION_GAP = "INTERVAL 30 MINUTES"
@@ -229,6 +230,33 @@ def delivery_lag_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def late_delivering_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host: its files, those first delivered over an hour late, their share, and the host's rank by it.
+
+    Files whose name holds no real hour, or with a line of unknown delivery
+    time, are left out.  Ranks come from the number of hosts per distinct
+    share, so only those few numbers are put in one order.
+    """
+    name = r"^([^/]+)/access-([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})\.log\z"
+    year, month, day, hour = (F.regexp_extract("file_name", name, group) for group in range(2, 6))
+    start = F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit(" "), hour, F.lit(":00:00+08:00"))
+    files = (
+        _lines(spark, data_dir).groupBy("file_name")
+        .agg(F.min("loaded_at").alias("first_loaded"), F.count_if(F.col("loaded_at").isNull()).alias("unstamped"))
+        .select(F.regexp_extract("file_name", name, 1).alias("host"), start.try_cast("timestamp").alias("start"),
+                "first_loaded", "unstamped")
+        .where("start IS NOT NULL AND unstamped = 0")
+    )
+    hosts = files.groupBy("host").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(F.col("first_loaded") > F.col("start") + F.expr("INTERVAL 2 HOURS")).alias("late_files"),
+    ).withColumn("late_share", F.col("late_files") / F.col("files"))
+    later = Window.orderBy(F.desc("late_share")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = count_by(hosts, ["late_share"], "hosts").select(
+        "late_share", (F.coalesce(F.sum("hosts").over(later), F.lit(0)) + 1).cast("int").alias("rank"))
+    return hosts.join(ranks, "late_share").select("host", "files", "late_files", "late_share", "rank")
+
+
 def sort_access_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed requests in total order of day, status, request, file and line."""
     return _parsed(spark, data_dir).select("day", "status", "request", "file_name", "line_no").orderBy(

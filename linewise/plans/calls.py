@@ -66,6 +66,20 @@ def call_measure_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.call_measure_vectors(calls).select("caller", "callee", "measures")
 
 
+def caller_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per caller and day of the call file: calls, distinct callees and total duration.
+
+    The day comes from the file name and is null when that holds no real date.
+    """
+    digits = F.regexp_extract("file_name", r"^[^/]+/cdr_([0-9]{8})\.txt\z", 1)
+    day = F.concat_ws("-", digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2)).try_cast("date")
+    return _calls(spark, data_dir).groupBy("caller", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.countDistinct("callee").alias("callees"),
+        F.sum("duration").alias("total_duration"),
+    )
+
+
 def caller_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per caller: outgoing calls, distinct callees, total and mean duration."""
     return (

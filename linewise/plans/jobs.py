@@ -9,7 +9,8 @@ the file path as ``file_name`` and no line number.
 
 Jobs that read dirty input take ``on_error``: ``"fail"`` (the default) stops
 on the first bad line, ``"drop"`` skips bad lines.  With ``rejects_path`` the
-bad lines are also written there as a parquet quarantine table.
+bad lines are also written there as a parquet quarantine table, before the
+report, so that they can be inspected when a bad line stops the job.
 """
 
 from __future__ import annotations
@@ -59,8 +60,8 @@ def run_access_log_job(spark: SparkSession, input_path: str, output_path: str, *
     lines = read_raw_lines(spark, input_path, input_format)
     counts = access_ops.access_log_counts(lines, on_error, log_format, methods, protocols)
     keys = ["day", "seg1", "seg2", "seg3"]
-    write_key_value_text(counts.orderBy(*keys), output_path, keys, ["hits"])
     _write_rejects(access_ops.access_log_rejects(lines, log_format), rejects_path)
+    write_key_value_text(counts.orderBy(*keys), output_path, keys, ["hits"])
     return counts
 
 
@@ -79,13 +80,27 @@ def run_call_stats_job(spark: SparkSession, input_path: str, output_path: str, *
     return call_ops.call_pair_stats(calls)
 
 
+def run_call_vectors_job(spark: SparkSession, input_path: str, output_path: str, *, on_error: str = "fail",
+                         rejects_path: str | None = None, input_format: str = "parquet") -> DataFrame:
+    """One ``[1.0, duration]`` vector per call, stored as a parquet table for later jobs.
+
+    Lines without exactly three fields are skipped; ``on_error`` decides about
+    durations that are not numbers, and only those lines are quarantined.
+    """
+    lines = read_raw_lines(spark, input_path, input_format)
+    vectors = call_ops.call_measure_vectors(call_ops.parse_calls(lines, on_error))
+    _write_rejects(call_ops.call_rejects(lines).where("reason = 'duration'"), rejects_path)
+    vectors.select("caller", "callee", "measures").write.mode("errorifexists").parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
 def run_monthly_totals_job(spark: SparkSession, input_path: str, output_path: str, *, on_error: str = "fail",
                            rejects_path: str | None = None, input_format: str = "parquet") -> DataFrame:
     """Signed total per month of year; writes ``month TAB total`` sorted by month."""
     lines = read_raw_lines(spark, input_path, input_format)
     totals = ledger_ops.monthly_totals(ledger_ops.parse_ledger(lines, on_error=on_error))
-    write_key_value_text(totals.orderBy("month"), output_path, ["month"], ["total"])
     _write_rejects(ledger_ops.ledger_rejects(lines), rejects_path)
+    write_key_value_text(totals.orderBy("month"), output_path, ["month"], ["total"])
     return totals
 
 
@@ -106,14 +121,15 @@ def run_secondary_sort_job(spark: SparkSession, input_path: str, output_path: st
     """
     lines = read_raw_lines(spark, input_path, input_format)
     pairs = pair_ops.parse_int_pairs(lines, on_error=on_error).select("first", "second").orderBy("first", "second")
-    write_key_value_text(pairs, output_path, ["first"], ["second"])
     _write_rejects(pair_ops.int_pair_rejects(lines), rejects_path)
+    write_key_value_text(pairs, output_path, ["first"], ["second"])
     return pairs
 
 
 JOBS = {
     "access-log": run_access_log_job,
     "call-stats": run_call_stats_job,
+    "call-vectors": run_call_vectors_job,
     "monthly-totals": run_monthly_totals_job,
     "line-counts": run_line_counts_job,
     "secondary-sort": run_secondary_sort_job,

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linewise.functions.text import clean_line
 from linewise.operators import ledger as ops
 from linewise.sources.tables import read_table
 
@@ -33,6 +34,23 @@ def ledger_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.ledger_rejects(_lines(spark, data_dir)).select("wallet_id", "file_name", "line_no", "line")
 
 
+def wallet_memo_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per wallet and memo text: entries, money spent and money received.
+
+    The memo is all that follows the second comma.  Of repeated deliveries of
+    a line only the first counts, one without a delivery time before others.
+    """
+    first = _lines(spark, data_dir).groupBy("file_name", "line_no").agg(
+        F.min(F.struct("loaded_at", "wallet_id", "line")).alias("first")).select("file_name", "line_no", "first.*")
+    amount = F.col("amount").cast("bigint")
+    memo = F.regexp_extract(clean_line(F.col("line")), r"(?s)^[^,]*,[^,]*,(.*)\z", 1)
+    return ops.parse_ledger(first, on_error="drop").groupBy("wallet_id", memo.alias("memo")).agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.sum(F.greatest(-amount, F.lit(0))).alias("spent"),
+        F.sum(F.greatest(amount, F.lit(0))).alias("received"),
+    )
+
+
 def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wallet job: exact signed total per month of year, all years together."""
     return ops.monthly_totals(_ledger(spark, data_dir))

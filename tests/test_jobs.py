@@ -57,6 +57,25 @@ def test_access_log_job_fails_on_bad_line_by_default(spark, scratch):
     assert [r.line_no for r in rejected] == [9, 10, 11]
 
 
+def test_quarantine_is_written_when_a_bad_line_stops_the_job(spark, scratch):
+    source = save(spark, ["2017-01-02,5", "2017-01-02,five"], f"{scratch}/in")
+    with pytest.raises(PySparkException, match="bad ledger line"):
+        jobs.run_monthly_totals_job(spark, source, f"{scratch}/out", rejects_path=f"{scratch}/rej")
+    assert [r.line_no for r in spark.read.parquet(f"{scratch}/rej").collect()] == [2]
+
+
+def test_call_vectors_job_stores_vectors_and_quarantines_bad_durations(spark, scratch):
+    source = save(spark, ["a$b é 1.125", "a$b é 1.125", "a b NaN", "a b x", "a b"], f"{scratch}/in")
+    with pytest.raises(PySparkException, match="bad call line"):
+        jobs.run_call_vectors_job(spark, source, f"{scratch}/fail", rejects_path=f"{scratch}/rej")
+    assert [r.line_no for r in spark.read.parquet(f"{scratch}/rej").collect()] == [4]
+    jobs.run_call_vectors_job(spark, source, f"{scratch}/out", on_error="drop")
+    stored = sorted(map(str, (tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect())))
+    assert stored == ["('a$b', 'é', [1.0, 1.125])"] * 2 + ["('a', 'b', [1.0, nan])"]
+    with pytest.raises(PySparkException):
+        jobs.run_call_vectors_job(spark, source, f"{scratch}/out", on_error="drop")
+
+
 def test_access_log_job_report_lines(spark, scratch):
     lines = [LOG_PREFIX + text for _, text, expected in LOG_CASES if expected != "error"]
     source = save(spark, lines, f"{scratch}/in")
