@@ -17,6 +17,9 @@ from linewise.sources.tables import read_table
 
 SESSION_GAP = "INTERVAL 30 MINUTES"
 
+#: Host, year, month, day and hour of a log file's name.
+LOG_FILE_NAME = r"^([^/]+)/access-([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})\.log\z"
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "access_log")
@@ -230,6 +233,29 @@ def delivery_lag_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _file_host() -> Column:
+    return F.regexp_extract("file_name", LOG_FILE_NAME, 1)
+
+
+def _file_hour_text() -> Column:
+    """The local hour in a log file's name, written as a time."""
+    year, month, day, hour = (F.regexp_extract("file_name", LOG_FILE_NAME, group) for group in range(2, 6))
+    return F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit(" "), hour, F.lit(":00:00"))
+
+
+def missing_log_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host: each stretch of hours without a log file between its first and its last one.
+
+    Hours are local, as written in the file names; names without a real hour are left out.
+    """
+    covered = _lines(spark, data_dir).select("file_name").distinct().select(
+        _file_host().alias("host"), _file_hour_text().try_cast("timestamp_ntz").alias("hour")).where("hour IS NOT NULL")
+    before = F.lag("hour").over(Window.partitionBy("host").orderBy("hour"))
+    return covered.withColumn("before", before).where("hour > before + INTERVAL 1 HOUR").selectExpr(
+        "host", "before + INTERVAL 1 HOUR AS first_hour", "hour - INTERVAL 1 HOUR AS last_hour",
+        "CAST(CAST(hour - before AS INTERVAL HOUR) AS BIGINT) - 1 AS hours")
+
+
 def late_delivering_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host: its files, those first delivered over an hour late, their share, and the host's rank by it.
 
@@ -237,13 +263,11 @@ def late_delivering_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     time, are left out.  Ranks come from the number of hosts per distinct
     share, so only those few numbers are put in one order.
     """
-    name = r"^([^/]+)/access-([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})\.log\z"
-    year, month, day, hour = (F.regexp_extract("file_name", name, group) for group in range(2, 6))
-    start = F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit(" "), hour, F.lit(":00:00+08:00"))
+    start = F.concat(_file_hour_text(), F.lit("+08:00"))
     files = (
         _lines(spark, data_dir).groupBy("file_name")
         .agg(F.min("loaded_at").alias("first_loaded"), F.count_if(F.col("loaded_at").isNull()).alias("unstamped"))
-        .select(F.regexp_extract("file_name", name, 1).alias("host"), start.try_cast("timestamp").alias("start"),
+        .select(_file_host().alias("host"), start.try_cast("timestamp").alias("start"),
                 "first_loaded", "unstamped")
         .where("start IS NOT NULL AND unstamped = 0")
     )

@@ -41,6 +41,15 @@ def test_late_delivering_hosts(spark, scratch):
         ("a", 2, 1, 0.5, 3), ("b", 1, 1, 1.0, 1), ("c", 1, 0, 0.0, 4), ("d", 1, 0, 0.0, 4), ("h", 1, 1, 1.0, 1)]
 
 
+def test_missing_log_hours(spark, scratch):
+    names = ["a/access-2017022822.log", "a/access-2017022822.log", "a/access-2017022823.log", "a/access-2017030102.log",
+             "a/access-2017030104.log", "b/access-2017030100.log", "b/access-2017030101.log", "a/access-2017030124.log"]
+    _save(spark, scratch, "access_log", [(name, 1, "", None) for name in names])
+    assert _rows(access_log.missing_log_hours(spark, scratch), "first_hour") == [
+        ("a", dt.datetime(2017, 3, 1, 0), dt.datetime(2017, 3, 1, 1), 2),
+        ("a", dt.datetime(2017, 3, 1, 3), dt.datetime(2017, 3, 1, 3), 1)]
+
+
 def test_wallet_memo_totals(spark, scratch):
     early, late = dt.datetime(2017, 1, 1), dt.datetime(2017, 1, 2)
     _save(spark, scratch, "ledger_lines", [
