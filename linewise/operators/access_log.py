@@ -107,6 +107,19 @@ def client_of(line: Column) -> Column:
     return F.substring_index(drop_bom(line), " ", 1)
 
 
+def referrer_of(line: Column) -> Column:
+    """In a combined-format line, the quoted field after the status; '' if there is none."""
+    line = clean_line(line)
+    request = F.regexp_extract(line, COMBINED_REQUEST, 0)
+    rest = line.substr(F.position(request, line) + F.length(request), F.length(line))
+    return F.regexp_extract(rest, '^[^"]*"([^"]*)"', 1)
+
+
+def request_target(request: Column) -> Column:
+    """The request between its first and last space, or all of it with fewer than two spaces."""
+    return F.regexp_replace(request, r"(?s)^[^ ]* (.*) [^ ]*\z", "$1")
+
+
 def _alternatives(words: Sequence[str]) -> str:
     return "(?:" + "|".join("\\Q" + w + "\\E" for w in words) + ")"
 

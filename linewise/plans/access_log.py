@@ -353,3 +353,55 @@ def path_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes_total"),
         F.count(F.when(F.col("bytes").isNull(), True)).alias("bytes_missing"),
     )
+
+
+def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages that link to addresses answered with 404, from combined-format lines.
+
+    Per referrer and requested path: hits, and the first and last day of them.
+    Lines without a referrer field, or with ``-`` in it, name no page to mend.
+    """
+    missing = ops.parse_access_log(_lines(spark, data_dir), "drop", "combined").where("status = '404'")
+    return (
+        missing.select("day", ops.referrer_of(F.col("line")).alias("referrer"),
+                       ops.request_target(F.col("request")).alias("path"))
+        .where(~F.col("referrer").isin("", "-"))
+        .groupBy("referrer", "path")
+        .agg(F.count(F.lit(1)).alias("hits"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    )
+
+
+def page_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often one page is requested right after another by the same client, within 30 minutes.
+
+    Pages are request paths without their query.  Of repeated deliveries of a
+    file line only the first counts, readable or not.  Steps are found inside
+    each client's hours and then between the last request of one hour and the
+    first of the next, so a client with a large share of all rows is never
+    sorted in one task.
+    """
+    fields = F.struct(
+        F.col("time").alias("t"), "file_name", "line_no", ops.client_of(F.col("line")).alias("client"),
+        F.substring_index(ops.request_target(F.col("request")), "?", 1).alias("page"))
+    requests = (
+        ops.with_access_fields(_lines(spark, data_dir), "combined")
+        # Nulls come first in the order of structs, and so do unstamped deliveries.
+        .select("file_name", "line_no", F.struct("loaded_at", F.when(F.col("_ok"), fields).alias("r")).alias("delivery"))
+        .groupBy("file_name", "line_no").agg(F.min("delivery").alias("first"))
+        .where("first.r IS NOT NULL").select("first.r.*")
+        .select("client", F.date_trunc("hour", "t").alias("hour"), F.struct("t", "file_name", "line_no", "page").alias("r"))
+    )
+
+    def steps(rows: DataFrame, before: Column, to: str) -> DataFrame:
+        paired = rows.withColumn("_before", before)
+        near = F.col(f"{to}.t") <= F.col("_before.t") + F.expr(SESSION_GAP)
+        return paired.where(near).select("client", F.col("_before.page").alias("from_page"),
+                                         F.col(f"{to}.page").alias("to_page"))
+
+    within = steps(requests, F.lag("r").over(Window.partitionBy("client", "hour").orderBy("r")), "r")
+    hours = requests.groupBy("client", "hour").agg(F.min("r").alias("first"), F.max("r").alias("last"))
+    between = steps(hours, F.lag("last").over(Window.partitionBy("client").orderBy("hour")), "first")
+    return (
+        within.unionByName(between).groupBy("from_page", "to_page", "client").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("from_page", "to_page").agg(F.sum("n").alias("steps"), F.count(F.lit(1)).alias("clients"))
+    )

@@ -2,68 +2,78 @@
 
 The store is a folder with two parts:
 
-* ``versions/v=<n>``: snapshots of the hit table, one per merged batch.
-* ``log``: one row per merged batch (``batch_id``, ``version``), appended
-  after its snapshot is complete.
+* ``versions/v=<n>/day=<d>``: the counts of each day that batch ``n`` touched.
+* ``log``: one row per merged batch (``batch_id``, ``version``, ``days``),
+  appended after its counts are complete.
 
 Merging a batch counts only the batch's lines, adds the counts to the latest
-snapshot by key (new keys are inserted, existing keys increased) and writes
-the next snapshot; the log entry is written last, so a crash in between
-leaves an unreferenced snapshot that the retry overwrites.  A batch id that
-is already in the log is skipped, which makes re-running a batch harmless.
-Readers always take the snapshot the log points at.
+ones of the same days (new keys are inserted, existing keys increased) and
+writes those days under the next version; other days keep their files.  The
+log entry is written last, so a crash in between leaves unreferenced files
+that the retry overwrites.  A batch id that is already in the log is skipped,
+which makes re-running a batch harmless.  Readers take each day from the
+latest version that the log names for it.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Collection
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.operators import access_log as ops
+from linewise.sources.tables import write_table
 
 KEYS = ["day", "seg1", "seg2", "seg3"]
 COUNTS_SCHEMA = "day date, seg1 string, seg2 string, seg3 string, hits bigint"
-LOG_SCHEMA = "batch_id string, version int"
+LOG_SCHEMA = "batch_id string, version int, days array<date>"
 
 
-def _log_rows(spark: SparkSession, store: str) -> list[tuple[str, int]]:
-    """The merge log: one small row per merged batch."""
+def _merge_log(spark: SparkSession, store: str) -> DataFrame:
+    """One small row per merged batch."""
     try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(f"{store}/log")
+        return spark.read.schema(LOG_SCHEMA).parquet(f"{store}/log")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return []
-    return [(r.batch_id, r.version) for r in log.collect()]
+        return spark.createDataFrame([], LOG_SCHEMA)
 
 
 def merged_batches(spark: SparkSession, store: str) -> list[str]:
     """Ids of the batches merged so far."""
-    return sorted(b for b, _ in _log_rows(spark, store))
+    return sorted(row.batch_id for row in _merge_log(spark, store).select("batch_id").collect())
 
 
-def _read_version(spark: SparkSession, store: str, version: int) -> DataFrame:
-    if version == 0:
+def read_counts(spark: SparkSession, store: str, days: Collection[dt.date] | None = None) -> DataFrame:
+    """The current hit table, or only its rows of ``days``; other days' files are not read."""
+    latest = _merge_log(spark, store).select("version", F.explode("days").alias("day"))
+    latest = latest.groupBy("day").agg(F.max("version").alias("version")).collect()  # one row per calendar day
+    versions = f"{store}/versions"
+    paths = [f"{versions}/v={row.version}/day={row.day}" for row in latest if days is None or row.day in days]
+    if not paths:
         return spark.createDataFrame([], COUNTS_SCHEMA)
-    return spark.read.schema(COUNTS_SCHEMA).parquet(f"{store}/versions/v={version}")
-
-
-def read_counts(spark: SparkSession, store: str) -> DataFrame:
-    """The current hit table."""
-    return _read_version(spark, store, max((v for _, v in _log_rows(spark, store)), default=0))
+    stored = spark.read.schema(COUNTS_SCHEMA).option("basePath", versions).parquet(*paths)
+    return stored.select(*KEYS, "hits")
 
 
 def merge_batch(spark: SparkSession, store: str, batch_id: str, lines: DataFrame) -> bool:
     """Upsert the path counts of one batch of raw access lines; False if already merged."""
-    log = _log_rows(spark, store)
-    if any(b == batch_id for b, _ in log):
+    log = _merge_log(spark, store).agg(
+        F.coalesce(F.max("version"), F.lit(0)).alias("version"),
+        F.coalesce(F.bool_or(F.col("batch_id") == batch_id), F.lit(False)).alias("merged")).first()
+    if log.merged:
         return False
-    version = max((v for _, v in log), default=0)
-    delta = ops.access_log_counts(lines, on_error="drop")
-    current = _read_version(spark, store, version)
-    merged = current.unionByName(delta).groupBy(*KEYS).agg(F.sum("hits").alias("hits"))
-    merged.write.mode("overwrite").parquet(f"{store}/versions/v={version + 1}")
-    entry = spark.createDataFrame([(batch_id, version + 1)], LOG_SCHEMA)
+    version = log.version + 1
+    delta = ops.access_log_counts(lines, on_error="drop").persist()
+    try:
+        days = sorted(row.day for row in delta.select("day").distinct().collect())
+        merged = read_counts(spark, store, set(days)).unionByName(delta).groupBy(*KEYS).agg(F.sum("hits").alias("hits"))
+        write_table(merged, f"{store}/versions/v={version}", ["day"])
+    finally:
+        delta.unpersist()
+    entry = spark.createDataFrame([(batch_id, version, days)], LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(f"{store}/log")
     return True
