@@ -7,8 +7,11 @@ and punctuation per block are fused into one ratio, smoothed over the order of
 the page, and paths above a threshold are the content.  What stands in the
 same container as content, such as headings and lists, belongs to it.
 
-Elements that are never part of an article by their name or role are left out
-beforehand.
+Elements that are never part of an article, such as menus and footers, are left
+out beforehand.  Words in a class, id or role are weaker evidence, since layouts
+also name an article's own container after what stands beside it or is missing:
+they lower a path's ratio, and only elements named otherwise than the best path's
+are left out.
 """
 
 from __future__ import annotations
@@ -39,7 +42,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: Elements that are never part of an article.
 OUTSIDE = frozenset("head nav header footer aside form button select menu dialog fieldset".split())
 
-#: Words in an element's class, id or role that mark it as no part of the article.
+#: Words in an element's class, id or role that speak against its being part of the article.
 OUTSIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
     "contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices popup "
@@ -54,6 +57,9 @@ ENDED_BY = {
 #: Elements inside which an open one of those is another list's or table's.
 SCOPE = frozenset("ul ol dl table body article section div main blockquote".split())
 
+#: The level of a short sentence: 50 characters with one mark.
+SENTENCE = 100
+
 PUNCTUATION = re.compile(r"[.,;:!?…。，；：！？、]")
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -99,22 +105,28 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
             continue
         words = " ".join("".join(found) for found in NAMES.findall(tag[4])).lower() if tag[4] else ""
         article_header = name == "header" and any(step[0] == "article" for step in open_)
-        outside = (bool(open_) and open_[-1][2]) or (name in OUTSIDE and not article_header) or (
-            name not in ("html", "body") and not OUTSIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", words)))
+        outside = (bool(open_) and open_[-1][2]) or (name in OUTSIDE and not article_header)
         open_.append((name, f"{name}.{words}" if words else name, outside))
     parts.append(html[at:])
     end_block()
     return blocks
 
 
-def content_blocks(blocks: list[tuple[tuple[str, ...], str]], least_share: float = 0.25) -> list[str]:
-    """Texts of the blocks on content paths.
+def outside_names(path: tuple[str, ...]) -> list[set[str]]:
+    """The ``OUTSIDE_WORDS`` in each element's name, for the elements of the path that have any.
 
-    A path is content if its smoothed ratio reaches ``least_share`` of the
-    page's best one.
+    A word that is only part of a name, as in ``no-comments``, begins with a hyphen.
     """
-    if not blocks:
-        return []
+    found = []
+    for tag, _, names in (step.partition(".") for step in path):
+        if names and tag not in ("html", "body"):
+            found.append({name if name in OUTSIDE_WORDS else f"-{word}" for name in names.split()
+                          for word in OUTSIDE_WORDS.intersection(re.split(r"[^a-z]+", name))})
+    return [words for words in found if words]
+
+
+def path_levels(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], float]:
+    """Each path's ratio, squared, smoothed over the order of the page."""
     on_path = defaultdict(list)
     for i, (path, _) in enumerate(blocks):
         on_path[path].append(i)
@@ -125,10 +137,33 @@ def content_blocks(blocks: list[tuple[tuple[str, ...], str]], least_share: float
         ratio[places] = np.sqrt(chars * (1 + marks))
     around = np.pad(ratio, 1, mode="edge")
     smooth = (around[:-2] + 2 * around[1:-1] + around[2:]) / 4
-    level = {path: smooth[places].mean() * ratio[places[0]] for path, places in on_path.items()}
+    return {path: smooth[places].mean() * ratio[places[0]] for path, places in on_path.items()}
+
+
+def content_blocks(blocks: list[tuple[tuple[str, ...], str]], least_share: float = 0.25) -> list[str]:
+    """Texts of the blocks on content paths.
+
+    A path is content if its smoothed ratio reaches ``least_share`` of the
+    page's best one.  For the choice of the best, each element named as no
+    part of an article lowers a path's ratio to ``least_share`` of it.  Should
+    such a path be the best, sentences outside elements so named are content
+    too: long comments don't displace a short article.
+    """
+    if not blocks:
+        return []
+    names = {path: outside_names(path) for path, _ in blocks}
+    usual: set[str] = set()
+    if any(names.values()):
+        level = path_levels(blocks)
+        best = max(level, key=lambda path: level[path] * least_share ** (2 * len(names[path])))
+        usual = set().union(*names[best])
+        usual |= {f"-{word}" for word in usual}
+        blocks = [(path, text) for path, text in blocks if usual.issuperset(set().union(*names[path]))]
+    level = path_levels(blocks)
     least = least_share ** 2 * max(level.values())
-    content = {path for path, reached in level.items() if reached >= least and path[-1:] and path[-1] not in HEADINGS}
-    content = content or set(on_path)
+    content = {path for path, reached in level.items() if path[-1:] and path[-1] not in HEADINGS and (
+        reached >= least or (usual and not names[path] and reached >= SENTENCE))}
+    content = content or set(level)
     containers = {path[:-1] for path in content if len(path) > 1 and path[-2] not in ("html", "body")}
     return [text for path, text in blocks
             if path in content or any(path[:n] in containers for n in range(1, len(path) + 1))

@@ -37,6 +37,27 @@ def test_main_text(pages):
     assert found[0] == found[3] == (TEXT, len(TEXT)) and found[1] == found[2] == ("", 0)
 
 
+@pytest.mark.parametrize("name", [
+    "widget Blog", "elementor-widget elementor-widget-text-editor", "content with-sidebar", "post no-comments"])
+def test_article_in_a_container_named_after_something_else(name):
+    start, end = PAGE.split("<article>")[0], PAGE.split("</article>")[1]
+    article = PAGE[len(start) + len("<article>"):-len(end) - len("</article>")]
+    page = f'{start}<div class="{name}">{article}</div><div class="menu"><a href="/b">More</a></div>{end}'
+    assert extract_text(page) == TEXT
+
+
+def test_article_in_several_named_containers():
+    parts = [f"Part {i} of a made-up article, with enough text, and marks." for i in range(3)]
+    page = "".join(f'<div class="elementor-widget e{i}x{i}"><p>{part}</div>' for i, part in enumerate(parts))
+    assert extract_text(f'<body><div class="elementor-widget-nav-menu">Home</div>{page}') == "\n".join(parts)
+
+
+def test_long_comments_do_not_displace_a_short_article():
+    comments = "<p>" + "I see, thanks, but no, not at all, never. " * 50
+    page = f'<body><div><p>A short article, made up for this test, is all there is.</div><div class="comments">{comments}</div>'
+    assert extract_text(page).startswith("A short article")
+
+
 def test_archives_give_back_every_page(spark, pages, scratch):
     html = {r.page_id: (r.html or "").encode() for r in pages.collect()}
     for row in archive_pages(pages, segment=300, chunk=70, records_per_file=3).collect():
