@@ -164,9 +164,10 @@ def content_blocks(blocks: list[tuple[tuple[str, ...], str]], least_share: float
     content = {path for path, reached in level.items() if path[-1:] and path[-1] not in HEADINGS and (
         reached >= least or (usual and not names[path] and reached >= SENTENCE))}
     content = content or set(level)
-    containers = {path[:-1] for path in content if len(path) > 1 and path[-2] not in ("html", "body")}
+    # The body too, if content lies directly in it: menus, footers and adverts are gone by now.
+    containers = {path[:-1] for path in content}
     return [text for path, text in blocks
-            if path in content or any(path[:n] in containers for n in range(1, len(path) + 1))
+            if path in content or any(path[:n] in containers for n in range(len(path) + 1))
             or (path[-1:] and path[-1] in HEADINGS and any(path[:-1] == c[:-1] for c in content))]
 
 

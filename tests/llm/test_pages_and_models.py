@@ -52,6 +52,15 @@ def test_article_in_several_named_containers():
     assert extract_text(f'<body><div class="elementor-widget-nav-menu">Home</div>{page}') == "\n".join(parts)
 
 
+@pytest.mark.parametrize("start", ["<html><body>", ""])
+def test_short_blocks_of_an_article_without_a_container(start):
+    blocks = [("A, b. " * 50).strip()] * 3
+    items = [f"made-up list item {i}" for i in range(4)]
+    page = "".join(f"<p>{x}</p>" for x in blocks) + "<ul>" + "".join(f"<li>{x}</li>" for x in items) + "</ul>"
+    page = f'{start}<nav>Home</nav><div class="ad">Buy this.</div>{page}<footer>2020</footer>'
+    assert extract_text(page) == "\n".join(blocks + items)
+
+
 def test_long_comments_do_not_displace_a_short_article():
     comments = "<p>" + "I see, thanks, but no, not at all, never. " * 50
     page = f'<body><div><p>A short article, made up for this test, is all there is.</div><div class="comments">{comments}</div>'
