@@ -20,6 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linewise.session import new_work_path
+
 FEATURES = ("chars", "host_chars", "host_parts", "depth", "digit_ratio", "hyphen_ratio", "entropy", "parameters",
             "suffix_share", "suffix_blocked")
 
@@ -57,6 +59,10 @@ def entropy(text: Column) -> Column:
     return F.aggregate(chars, F.lit(0.0), lambda total, char: total - share(char) * F.log2(share(char)))
 
 
+def host_suffix(host: Column) -> Column:
+    return F.substring_index(host, ".", -2)
+
+
 def _lexical(urls: DataFrame) -> DataFrame:
     url, host, path = F.coalesce("_url", F.lit("")), F.col("host"), F.col("path")
 
@@ -71,7 +77,7 @@ def _lexical(urls: DataFrame) -> DataFrame:
         "depth": F.size(F.array_remove(F.split(path, "/"), "")).cast("double"),
         "digit_ratio": count("[0-9]+") / size, "hyphen_ratio": count("[-_]+") / size, "entropy": entropy(url),
         "parameters": F.size(F.array_remove(F.split(query, "&"), "")).cast("double"),
-        "suffix": F.substring_index(host, ".", -2),
+        "suffix": host_suffix(host),
     })
 
 
@@ -83,7 +89,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], id_col: str = "page_i
     longest rule that fits, else null), ``verdict`` and ``block_score`` (the
     model's probability, null where a rule decided).  The model learns from
     at most ``most_examples`` distinct URLs that rules judge, taken in the
-    order of their hash.  Without examples of both verdicts there is nothing
+    order of their hash; how URLs under a host suffix were judged is counted
+    over all of them.  Without examples of both verdicts there is nothing
     to learn, and URLs outside the rules get the verdict that all examples
     have, or are allowed.  Null urls have an empty host and path.  Other
     columns are not read; repeated rows are judged alike.
@@ -92,25 +99,29 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], id_col: str = "page_i
     urls = pages.select(F.col(id_col), F.col(url_col).alias("_url"), host.alias("host"), path.alias("path"))
     urls = urls.withColumn("_rule", longest_rule(F.col("host"), F.col("path"), rules))
 
-    known = (urls.where("_rule IS NOT NULL").groupBy("_url")
-             .agg(F.first("host").alias("host"), F.first("path").alias("path"),
-                  F.max((F.col("_rule.verdict") == "block").cast("double")).alias("label"))
-             .orderBy(F.xxhash64("_url"), "_url").limit(most_examples))
-    examples = _lexical(known).persist()
+    spark, work = pages.sparkSession, new_work_path(pages.sparkSession, "url-filter")
+    (urls.where("_rule IS NOT NULL").groupBy("_url")
+     .agg(F.first("host").alias("host"), F.first("path").alias("path"),
+          F.max((F.col("_rule.verdict") == "block").cast("double")).alias("label"))
+     .write.parquet(f"{work}/judged"))
+    judged = spark.read.parquet(f"{work}/judged")
+    (judged.groupBy(host_suffix(F.col("host")).alias("suffix"))
+     .agg(F.count(F.lit(1)).alias("urls"), F.sum("label").alias("blocked")).write.parquet(f"{work}/suffixes"))
+    suffixes = spark.read.parquet(f"{work}/suffixes")
+    n_judged = suffixes.agg(F.coalesce(F.sum("urls"), F.lit(0))).first()[0]
+    suffixes = suffixes.select("suffix", (F.col("urls") / max(n_judged, 1)).alias("suffix_share"),
+                               ((F.col("blocked") + 0.5) / (F.col("urls") + 1)).alias("suffix_blocked"))
+
+    examples = _lexical(judged.orderBy(F.xxhash64("_url"), "_url").limit(most_examples)).persist()
     try:
         total = examples.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("label"), F.lit(0.0)).alias("blocked")).first()
         usual = total.blocked / max(total.n, 1)
         # Both verdicts weigh the same, whichever the rules happen to give more often.
         weight = F.when(F.col("label") == 1, 0.5 / max(usual, 1e-9)).otherwise(0.5 / max(1 - usual, 1e-9))
-        # One row for each suffix among the examples, so no more than most_examples.
-        suffixes = _small_table(examples.groupBy("suffix").agg(
-            (F.count(F.lit(1)) / max(total.n, 1)).alias("suffix_share"),
-            ((F.sum("label") + 0.5) / (F.count(F.lit(1)) + 1)).alias("suffix_blocked")))
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
 
         def vectors(df: DataFrame) -> DataFrame:
-            df = df.join(F.broadcast(suffixes), "suffix", "left").fillna(
-                {"suffix_share": 0.0, "suffix_blocked": 0.5})
+            df = df.join(suffixes, "suffix", "left").fillna({"suffix_share": 0.0, "suffix_blocked": 0.5})
             return assembler.transform(df)
 
         result = [F.col(id_col), "host", "path", F.col("_rule.rule").alias("rule")]
@@ -125,8 +136,3 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], id_col: str = "page_i
         return urls.select(*result, F.coalesce("_rule.verdict", learned).alias("verdict"), score.alias("block_score"))
     finally:
         examples.unpersist()
-
-
-def _small_table(df: DataFrame) -> DataFrame:
-    """A small result as a table of its own, free of the plan that made it."""
-    return df.sparkSession.createDataFrame(df.collect(), df.schema)

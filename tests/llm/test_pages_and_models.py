@@ -96,6 +96,14 @@ def test_longest_url_rule_decides(spark):
     assert found[4][:2] == found[5][:2] == ("", None)
 
 
+def test_hosts_outside_the_training_sample_count(spark):
+    rules = [UrlRule("block", "bad", "/x/"), UrlRule("allow", "dab", "/x/")]
+    urls = [f"http://h{i}.{end}/{path}" for i in range(100, 300) for end in ("bad", "dab") for path in ("x/1", "x/2", "x/3", "y/1")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = judge_urls(pages, rules, most_examples=60, trees=2).where("rule IS NULL").collect()
+    assert len(found) == 400 and all((r.verdict == "block") == r.host.endswith(".bad") for r in found)
+
+
 def test_models_tell_held_out_documents_apart(spark):
     plain = "the river runs past old houses and green fields where people walk. they talk of rain and bread."
     rows = [(i, f"{plain} number {i % 7} is here. " + ("you are an idiot. " if i % 3 == 0 else "") +
