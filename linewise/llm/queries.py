@@ -61,9 +61,12 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
                           TOXICITY_HELD_OUT)
 
 
-def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page written to WARC archives, with equal payloads stored once, and read back."""
-    return archive_pages(read_table(spark, data_dir, "pages"))
+def page_archive(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Every page written to WARC archives, with equal payloads stored once, and read back.
+
+    Records hold at most 4 KB of a page, so ordinary pages are split into segments.
+    """
+    return archive_pages(read_table(spark, data_dir, "pages"), path=path, segment=1 << 12)
 
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from base64 import b32encode
+from pathlib import Path
 
 import pytest
 
 from linewise.llm.html_text import extract_pages, extract_text
 from linewise.llm.labelled import HoldOut
 from linewise.llm.quality import fit_quality, score_quality
+from linewise.llm.queries import page_archive
 from linewise.llm.toxicity import score_toxicity
 from linewise.llm.url_filter import UrlRule, judge_urls
-from linewise.llm.warc import archive_pages, chunked, read_archives, unchunked, write_archives
+from linewise.llm.warc import archive_pages, chunked, parse_records, read_archives, unchunked, write_archives
+from linewise.sources.tables import read_table
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <header>Site name</header><nav><ul><li><a href="/a">Home</a><li>News</ul></nav><div class="ad">Buy this, now.</div>
@@ -80,6 +84,14 @@ def test_archives_give_back_every_page(spark, pages, scratch):
     assert archive_pages(pages.where("false")).count() == 0
 
 
+def test_ordinary_pages_are_split_and_joined(spark, sf001, scratch):
+    found = page_archive(spark, sf001, f"{scratch}/warc")
+    kinds = [kind for file in Path(scratch, "warc").glob("*.gz") for kind, _, _ in parse_records(gzip.decompress(file.read_bytes()))]
+    pages = {r.page_id: len((r.html or "").encode()) for r in read_table(spark, sf001, "pages").collect()}
+    assert kinds.count("continuation") > 0
+    assert {r.page_id: r.payload_bytes for r in found.collect()} == pages
+
+
 def test_chunks():
     assert unchunked(chunked(b"abcdefg", 3)) == b"abcdefg" and unchunked(chunked(b"", 3)) == b""
     with pytest.raises(ValueError):
