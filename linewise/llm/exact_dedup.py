@@ -4,7 +4,8 @@ Every text has a 64-bit key.  The leading bits of the keys lead through a
 directory to buckets; an overfull bucket is split by one more bit, and the
 directory doubles whenever a bucket needs more bits than it has.  The index
 lists one entry per distinct text, laid out by bucket and key in the shared
-work folder.  Texts whose keys collide stay apart, because the tasks that own
+work folder.  The directory only lays out the index: copies are found by
+grouping on key and text.  Texts whose keys collide stay apart, because the tasks that own
 their keys compare the texts' bytes, not just their keys.
 
 Everything is DataFrame operations.  Copies are combined before any shuffle,
