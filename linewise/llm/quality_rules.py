@@ -17,6 +17,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linewise.session import new_work_path
+
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]+"
 
@@ -104,15 +106,18 @@ TEXT_RULES: Mapping[str, Rule] = {
 
 
 def order_rules(docs: DataFrame, rules: Mapping[str, Rule], text_col: str = "text",
-                sample_rows: int = 500) -> list[str]:
+                id_col: str = "doc_id", sample_rows: int = 500) -> list[str]:
     """Rule names by documents rejected per second, the best first.
 
-    Measures each rule on at most ``sample_rows`` documents; one that rejects
-    none of them comes last, the cheapest of those first.
+    Measures each rule on at most ``sample_rows`` documents, chosen from the
+    whole table by a hash of their ids; one that rejects none of them comes
+    last, the cheapest of those first.
     """
-    # Collected, since a limit reads only the first partitions then; within a plan it would read all.
-    texts = docs.select(F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).limit(sample_rows)
-    sample = docs.sparkSession.createDataFrame(texts.collect(), "text string").persist()
+    one_in = max(docs.count() // sample_rows, 1)
+    path = new_work_path(docs.sparkSession, "rule-sample")
+    (docs.where(F.pmod(F.xxhash64(id_col), F.lit(one_in)) == 0)
+     .select(F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).limit(sample_rows).write.parquet(path))
+    sample = docs.sparkSession.read.parquet(path).persist()
     try:
         rows = sample.count()
         gains = {}
@@ -135,14 +140,15 @@ def rejected_by(text: Column, rules: Mapping[str, Rule], order: list[str]) -> Co
     return cascade
 
 
-def keep_good(docs: DataFrame, rules: Mapping[str, Rule] | None = None, text_col: str = "text") -> DataFrame:
+def keep_good(docs: DataFrame, rules: Mapping[str, Rule] | None = None, text_col: str = "text",
+              id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that no rule rejects, with all their columns.
 
     By default texts must also have at least 50 words and not repeat
     themselves over half their length.  A null text counts as empty.
     """
     rules = rules or {"short": too_short(), **TEXT_RULES, "repetitive": too_repetitive()}
-    return docs.where(rejected_by(F.col(text_col), rules, order_rules(docs, rules, text_col)).isNull())
+    return docs.where(rejected_by(F.col(text_col), rules, order_rules(docs, rules, text_col, id_col)).isNull())
 
 
 def measure_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -164,6 +170,6 @@ def measure_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         repeated_words(words).cast("long").alias("n_repeat_words"),
     )).alias("_m"), text.alias("_text"))
     failed = (F.col("_m.n_words") < 50) | (100 * F.col("_m.n_repeat_words") > 50 * F.col("_m.n_words"))
-    verdict = rejected_by(F.col("_text"), rules, order_rules(docs, rules, text_col))
+    verdict = rejected_by(F.col("_text"), rules, order_rules(docs, rules, text_col, id_col))
     return measured.select(id_col, "_m.*", failed.alias("base_failed"),
                            F.when(failed, False).otherwise(verdict.isNull()).alias("kept"))

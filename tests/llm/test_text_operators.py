@@ -17,7 +17,7 @@ from linewise.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, encode_texts, read_ran
 from linewise.llm.exact_dedup import drop_copies, find_copies, grow_directory
 from linewise.llm.near_dedup import PARITY_WORDS, drop_near_copies, find_near_copies, parity
 from linewise.llm.packing import pack_documents
-from linewise.llm.quality_rules import TEXT_RULES, keep_good, measure_documents
+from linewise.llm.quality_rules import TEXT_RULES, keep_good, measure_documents, order_rules
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Made-up documents: null, empty, blank, odd scripts, repeats, a long text and near copies of it.
@@ -152,3 +152,9 @@ def test_quality_measures(docs, empty):
         assert row.base_failed == (len(words) < 50 or 2 * len(again) > len(words))
     assert {r.doc_id for r in keep_good(docs, TEXT_RULES).collect()}.isdisjoint({TEXTS.index(LONG.upper()), 15})
     assert measure_documents(empty).count() == 0
+
+
+def test_rules_are_ordered_by_the_whole_table(spark):
+    docs = spark.createDataFrame([(i, "first" if i < 100 else "rest") for i in range(4000)], "doc_id long, text string")
+    rules = {word: lambda text, word=word: text.contains(word) for word in ("first", "rest")}
+    assert order_rules(docs, rules, sample_rows=80) == ["rest", "first"]
