@@ -9,14 +9,18 @@ environment variable ``TOKENIZER_DIR`` names, unless one is given.
 from __future__ import annotations
 
 import os
+import string
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linewise.llm.byte_bpe import encode_texts
+from linewise.llm.collocations import mine_collocations
 from linewise.llm.exact_dedup import find_copies
 from linewise.llm.html_text import extract_pages
 from linewise.llm.labelled import HoldOut
+from linewise.llm.manifest import prove_documents
 from linewise.llm.near_dedup import find_near_copies
 from linewise.llm.packing import pack_documents
 from linewise.llm.quality import fit_quality, score_quality
@@ -101,3 +105,18 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_pages(read_table(spark, data_dir, "pages"))
+
+
+def document_manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document checked against a manifest of the table, after a fifth of the texts lost their capitals.
+
+    Shows that the manifest tells exactly the altered documents from the others.
+    """
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    return prove_documents(read_table(spark, data_dir, "documents"), F.when(altered, lowered).otherwise(F.col("text")))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 best phrases of every language among the documents."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
