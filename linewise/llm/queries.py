@@ -25,6 +25,7 @@ from linewise.llm.near_dedup import find_near_copies
 from linewise.llm.packing import pack_documents
 from linewise.llm.quality import fit_quality, score_quality
 from linewise.llm.quality_rules import measure_documents
+from linewise.llm.recurrent_lm import score_documents
 from linewise.llm.toxicity import score_toxicity
 from linewise.llm.url_filter import UrlRule, judge_urls
 from linewise.llm.warc import archive_pages
@@ -33,6 +34,7 @@ from linewise.sources.tables import read_table
 #: Documents that the models never learn from, so that they can be judged on them.
 TOXICITY_HELD_OUT = HoldOut(parts=5, rest=0)
 QUALITY_HELD_OUT = HoldOut(parts=4, rest=2)
+LANGUAGE_HELD_OUT = HoldOut(parts=7, rest=2)
 
 #: Which parts of which hosts to crawl.
 URL_RULES = (
@@ -120,3 +122,8 @@ def document_manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 best phrases of every language among the documents."""
     return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a recurrent language model and under word frequencies alone."""
+    return score_documents(read_table(spark, data_dir, "documents"), LANGUAGE_HELD_OUT)
