@@ -23,6 +23,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,8 @@ MOST_BITMAP_BITS = 30
 #: Words that make up more than this share of all have stripes in several segments.
 HEAVY_SHARE, SEGMENTS = 1 / 4096, 64
 
-STRIPE_TYPE = "lang string, prefix string, segment int, nexts array<string>, counts array<long>"
+#: A stripe's next words are joined by spaces, which takes half the room of an array; no word has a space.
+STRIPE_TYPE = "lang string, prefix string, segment int, nexts string, counts array<int>"
 
 
 def split_words(text: bytes) -> list[bytes]:
@@ -134,8 +136,8 @@ def _stripes(chunk: Chunk, prefixes: np.ndarray, nexts: np.ndarray, text_of: Cal
     return pa.RecordBatch.from_arrays([
         pa.array([chunk.lang] * len(starts), pa.string()), text_of(prefixes[starts]),
         pa.array(segments[starts], pa.int32()),
-        pa.ListArray.from_arrays(ends, chunk.words.take(pa.array(nexts))),
-        pa.ListArray.from_arrays(ends, pa.array(counts, pa.int64())),
+        pc.binary_join(pa.ListArray.from_arrays(ends, chunk.words.take(pa.array(nexts))), " "),
+        pa.ListArray.from_arrays(ends, pa.array(counts, pa.int32())),
     ], names=["lang", "prefix", "segment", "nexts", "counts"])
 
 
@@ -205,7 +207,7 @@ def _merged(stripes: DataFrame) -> DataFrame:
     """
     keys = ["lang", "prefix", "segment"]
     elements = stripes.repartition(*keys).select(
-        *keys, F.inline(F.arrays_zip("nexts", "counts")).alias("next", "n"))
+        *keys, F.inline(F.arrays_zip(F.split("nexts", " "), "counts")).alias("next", "n"))
     return elements.groupBy(*keys, "next").agg(F.sum("n").alias("n")).drop("segment")
 
 
