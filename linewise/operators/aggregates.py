@@ -24,14 +24,14 @@ def sum_by(df: DataFrame, keys: Sequence[str], col: str, name: str = "total") ->
 
 def count_mean_by(df: DataFrame, keys: Sequence[str], col: str,
                   n: str = "n", mean: str = "mean") -> DataFrame:
-    """Count and mean of ``col`` per key in one pass."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(n), F.avg(col).alias(mean))
+    """Count and mean of the values of ``col`` per key in one pass; nulls are not values."""
+    return df.groupBy(*keys).agg(F.count(col).alias(n), F.avg(col).alias(mean))
 
 
 def count_sum_by(df: DataFrame, keys: Sequence[str], col: str,
                  n: str = "n", total: str = "total") -> DataFrame:
-    """Partial summaries ``(n, total)`` per key, for merging later."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(n), F.sum(col).alias(total))
+    """Partial summaries ``(n, total)`` per key, for merging later; nulls are not values."""
+    return df.groupBy(*keys).agg(F.count(col).alias(n), F.sum(col).alias(total))
 
 
 def merge_count_sum(summaries: DataFrame, keys: Sequence[str], n: str = "n", total: str = "total",
@@ -39,7 +39,8 @@ def merge_count_sum(summaries: DataFrame, keys: Sequence[str], n: str = "n", tot
     """Merge ``(n, total)`` summaries per key, dividing only at the end.
 
     Any split of the rows into summaries gives the same counts and, up to
-    floating-point summation order, the same means.
+    floating-point summation order, the same means.  A key without values has
+    a count of 0 and no mean.
     """
     merged = summaries.groupBy(*keys).agg(F.sum(n).alias(n), F.sum(total).alias(total))
-    return merged.withColumn(mean, F.col(total) / F.col(n))
+    return merged.withColumn(mean, F.col(total) / F.nullif(F.col(n), F.lit(0)))

@@ -233,11 +233,12 @@ def delivery_lag_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _file_host() -> Column:
+def file_host() -> Column:
+    """The host in a log file's name; empty if the name has another form."""
     return F.regexp_extract("file_name", LOG_FILE_NAME, 1)
 
 
-def _file_hour_text() -> Column:
+def file_hour_text() -> Column:
     """The local hour in a log file's name, written as a time."""
     year, month, day, hour = (F.regexp_extract("file_name", LOG_FILE_NAME, group) for group in range(2, 6))
     return F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit(" "), hour, F.lit(":00:00"))
@@ -249,7 +250,7 @@ def missing_log_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     Hours are local, as written in the file names; names without a real hour are left out.
     """
     covered = _lines(spark, data_dir).select("file_name").distinct().select(
-        _file_host().alias("host"), _file_hour_text().try_cast("timestamp_ntz").alias("hour")).where("hour IS NOT NULL")
+        file_host().alias("host"), file_hour_text().try_cast("timestamp_ntz").alias("hour")).where("hour IS NOT NULL")
     before = F.lag("hour").over(Window.partitionBy("host").orderBy("hour"))
     return covered.withColumn("before", before).where("hour > before + INTERVAL 1 HOUR").selectExpr(
         "host", "before + INTERVAL 1 HOUR AS first_hour", "hour - INTERVAL 1 HOUR AS last_hour",
@@ -263,11 +264,11 @@ def late_delivering_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     time, are left out.  Ranks come from the number of hosts per distinct
     share, so only those few numbers are put in one order.
     """
-    start = F.concat(_file_hour_text(), F.lit("+08:00"))
+    start = F.concat(file_hour_text(), F.lit("+08:00"))
     files = (
         _lines(spark, data_dir).groupBy("file_name")
         .agg(F.min("loaded_at").alias("first_loaded"), F.count_if(F.col("loaded_at").isNull()).alias("unstamped"))
-        .select(_file_host().alias("host"), start.try_cast("timestamp").alias("start"),
+        .select(file_host().alias("host"), start.try_cast("timestamp").alias("start"),
                 "first_loaded", "unstamped")
         .where("start IS NOT NULL AND unstamped = 0")
     )

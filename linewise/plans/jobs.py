@@ -5,17 +5,18 @@ Each job takes its input and output locations as arguments, writes
 and lets any failure propagate, so a failed step is never reported as
 success.  Input is either a parquet table with ``file_name``, ``line_no`` and
 ``line`` columns, or text files (``input_format="text"``), whose lines get
-the file path as ``file_name`` and no line number.
+the file path as ``file_name``.
 
 Jobs that read dirty input take ``on_error``: ``"fail"`` (the default) stops
 on the first bad line, ``"drop"`` skips bad lines.  With ``rejects_path`` the
 bad lines are also written there as a parquet quarantine table, before the
-report, so that they can be inspected when a bad line stops the job.
+report, so that they can be inspected when a bad line stops the job.  Bad
+lines of text files are kept with their byte offset and line number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from linewise.operators import ledger as ledger_ops
 from linewise.operators import lines as line_ops
 from linewise.operators import pairs as pair_ops
 from linewise.operators.errors import check_on_error
+from linewise.sources.positioned import read_positioned_lines
 from linewise.sources.text import read_lines, write_key_value_text
 
 INPUT_FORMATS = ("parquet", "text")
@@ -42,9 +44,12 @@ def read_raw_lines(spark: SparkSession, input_path: str | Sequence[str], input_f
     raise ValueError(f"input_format must be one of {INPUT_FORMATS}")
 
 
-def _write_rejects(rejects: DataFrame, rejects_path: str | None) -> None:
+def _write_rejects(spark: SparkSession, input_path: str | Sequence[str], input_format: str,
+                   rejects_of: Callable[[DataFrame], DataFrame], rejects_path: str | None) -> None:
     if rejects_path:
-        rejects.write.mode("errorifexists").parquet(rejects_path)
+        lines = (read_positioned_lines(spark, input_path) if input_format == "text"
+                 else read_raw_lines(spark, input_path, input_format))
+        rejects_of(lines).write.mode("errorifexists").parquet(rejects_path)
 
 
 def run_access_log_job(spark: SparkSession, input_path: str, output_path: str, *, on_error: str = "fail",
@@ -60,7 +65,8 @@ def run_access_log_job(spark: SparkSession, input_path: str, output_path: str, *
     lines = read_raw_lines(spark, input_path, input_format)
     counts = access_ops.access_log_counts(lines, on_error, log_format, methods, protocols)
     keys = ["day", "seg1", "seg2", "seg3"]
-    _write_rejects(access_ops.access_log_rejects(lines, log_format), rejects_path)
+    _write_rejects(spark, input_path, input_format, lambda rows: access_ops.access_log_rejects(rows, log_format),
+                   rejects_path)
     write_key_value_text(counts.orderBy(*keys), output_path, keys, ["hits"])
     return counts
 
@@ -89,7 +95,8 @@ def run_call_vectors_job(spark: SparkSession, input_path: str, output_path: str,
     """
     lines = read_raw_lines(spark, input_path, input_format)
     vectors = call_ops.call_measure_vectors(call_ops.parse_calls(lines, on_error))
-    _write_rejects(call_ops.call_rejects(lines).where("reason = 'duration'"), rejects_path)
+    _write_rejects(spark, input_path, input_format,
+                   lambda rows: call_ops.call_rejects(rows).where("reason = 'duration'"), rejects_path)
     vectors.select("caller", "callee", "measures").write.mode("errorifexists").parquet(output_path)
     return spark.read.parquet(output_path)
 
@@ -99,7 +106,7 @@ def run_monthly_totals_job(spark: SparkSession, input_path: str, output_path: st
     """Signed total per month of year; writes ``month TAB total`` sorted by month."""
     lines = read_raw_lines(spark, input_path, input_format)
     totals = ledger_ops.monthly_totals(ledger_ops.parse_ledger(lines, on_error=on_error))
-    _write_rejects(ledger_ops.ledger_rejects(lines), rejects_path)
+    _write_rejects(spark, input_path, input_format, ledger_ops.ledger_rejects, rejects_path)
     write_key_value_text(totals.orderBy("month"), output_path, ["month"], ["total"])
     return totals
 
@@ -121,7 +128,7 @@ def run_secondary_sort_job(spark: SparkSession, input_path: str, output_path: st
     """
     lines = read_raw_lines(spark, input_path, input_format)
     pairs = pair_ops.parse_int_pairs(lines, on_error=on_error).select("first", "second").orderBy("first", "second")
-    _write_rejects(pair_ops.int_pair_rejects(lines), rejects_path)
+    _write_rejects(spark, input_path, input_format, pair_ops.int_pair_rejects, rejects_path)
     write_key_value_text(pairs, output_path, ["first"], ["second"])
     return pairs
 
