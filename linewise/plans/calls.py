@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linewise.operators import aggregates
 from linewise.operators import calls as ops
+from linewise.operators.clusters import standardized, with_segments
 from linewise.plans.jobs import run_call_stats_job
 from linewise.session import new_work_path
 from linewise.sources.tables import read_table, table_path, write_table
@@ -215,3 +216,20 @@ def call_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("calls"), F.sum("duration").alias("total_duration")
     )
 
+
+def caller_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Callers in ``k`` segments alike in number of calls, number of contacts and call length.
+
+    The three are compared by the logarithm of one more than each, on a common
+    scale.  Calls whose duration is negative, infinite or no number don't count.
+    """
+    finite = (F.col("duration") >= 0) & ~F.isnan("duration") & (F.col("duration") != float("inf"))
+    callers = _calls(spark, data_dir).where(finite).groupBy("caller").agg(
+        F.count(F.lit(1)).alias("calls"), F.countDistinct("callee").alias("callees"),
+        F.avg("duration").alias("mean_duration"))
+    features = {"_calls": F.log1p("calls"), "_callees": F.log1p("callees"), "_length": F.log1p("mean_duration")}
+    # Stored once, so that the scale and the rows it applies to come from the same sums.
+    path = new_work_path(spark, "caller-features")
+    callers.withColumns(features).write.parquet(path)
+    scaled = standardized(spark.read.parquet(path), list(features))
+    return with_segments(scaled, list(features), k).select("caller", "calls", "callees", "mean_duration", "segment")

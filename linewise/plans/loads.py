@@ -4,12 +4,14 @@ Each load writes two parquet tables under a target folder: ``typed`` with
 one row per readable line and ``rejects`` with the lines the parser could not
 read.  Re-running a load for the same input replaces what it wrote: the
 access-log table is partitioned by day and only the days present in the run
-are overwritten; the other tables are replaced whole.  The functions return
+are overwritten, together with the rejects of the run's files; the other
+tables are replaced whole.  The functions return
 the typed table as read back from storage.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,22 @@ def load_access_log(lines: DataFrame, target: str) -> None:
         "loaded_at",
     )
     write_table(typed, f"{target}/typed", partition_by=["day"])
-    write_table(access_ops.access_log_rejects(lines), f"{target}/rejects")
+    _replace_rejects(access_ops.access_log_rejects(lines), lines.select("file_name").distinct(), f"{target}/rejects")
+
+
+def _replace_rejects(rejects: DataFrame, files: DataFrame, path: str) -> None:
+    """Put ``rejects`` in the place of those that the table at ``path`` has of ``files``."""
+    spark = rejects.sparkSession
+    try:
+        others = spark.read.schema(rejects.schema).parquet(path).join(files, "file_name", "left_anti")
+        rejects = rejects.unionByName(others.select(*rejects.columns))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    # A table can't be overwritten while it is read.
+    staged = new_work_path(spark, "rejects")
+    rejects.write.parquet(staged)
+    write_table(spark.read.parquet(staged), path)
 
 
 def load_call_records(lines: DataFrame, target: str) -> None:
