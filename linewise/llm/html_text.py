@@ -5,13 +5,16 @@ the root down to the text.  Paths that hold an article carry long, punctuated
 text; menus and link lists carry many short scraps.  Each path's characters
 and punctuation per block are fused into one ratio, smoothed over the order of
 the page, and paths above a threshold are the content.  What stands in the
-same container as content, such as headings and lists, belongs to it.
+same container as content, such as headings and lists, belongs to it, and so do
+a lead, a caption or a signature in containers of their own beside it, unless
+they are links.
 
 Elements that are never part of an article, such as menus and footers, are left
 out beforehand.  Words in a class, id or role are weaker evidence, since layouts
 also name an article's own container after what stands beside it or is missing:
 they lower a path's ratio, and only elements named otherwise than the best path's
-are left out.
+are left out.  So do forms and headers, which some layouts wrap around the whole
+page or leave open.
 """
 
 from __future__ import annotations
@@ -40,7 +43,10 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 #: Elements that are never part of an article.
-OUTSIDE = frozenset("head nav header footer aside form button select menu dialog fieldset".split())
+OUTSIDE = frozenset("head nav footer aside button select menu dialog".split())
+
+#: Elements that speak against it, as names do; a header inside an article doesn't.
+DOUBTFUL = frozenset("header form fieldset".split())
 
 #: Words in an element's class, id or role that speak against its being part of the article.
 OUTSIDE_WORDS = frozenset(
@@ -64,17 +70,25 @@ PUNCTUATION = re.compile(r"[.,;:!?…。，；：！？、]")
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
-def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
-    """``(tag path, text)`` of each block with text, in page order, without elements outside any article."""
-    blocks: list[tuple[tuple[str, ...], str]] = []
+#: A block's tag path, its text and whether that is mostly links.
+Block = tuple[tuple[str, ...], str, bool]
+
+
+def text_blocks(html: str) -> list[Block]:
+    """Each block with text, in page order, without elements outside any article."""
+    blocks: list[Block] = []
     open_: list[tuple[str, str, bool]] = []  # name, step in the path, whether outside the article
     parts: list[str] = []
+    links: list[int] = []  # where in the parts links begin and end, in turn
 
     def end_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
-        parts.clear()
         if text and not (open_ and open_[-1][2]):
-            blocks.append((tuple(step for _, step, _ in open_), text))
+            ends = [*links, len(parts)] if len(links) % 2 else links
+            linked = sum(len("".join(parts[a:b]).strip()) for a, b in zip(ends[::2], ends[1::2], strict=True))
+            blocks.append((tuple(step for _, step, _ in open_), text, 2 * linked > len(text)))
+        parts.clear()
+        links.clear()
 
     at = 0
     for tag in MARKUP.finditer(html):
@@ -86,6 +100,8 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
         if name in INLINE:
             if name == "br":
                 parts.append(" ")
+            elif name == "a" and bool(tag[2]) == len(links) % 2:
+                links.append(len(parts))
             continue
         end_block()
         if tag[2]:
@@ -104,8 +120,7 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
         if name in VOID:
             continue
         words = " ".join("".join(found) for found in NAMES.findall(tag[4])).lower() if tag[4] else ""
-        article_header = name == "header" and any(step[0] == "article" for step in open_)
-        outside = (bool(open_) and open_[-1][2]) or (name in OUTSIDE and not article_header)
+        outside = (bool(open_) and open_[-1][2]) or name in OUTSIDE
         open_.append((name, f"{name}.{words}" if words else name, outside))
     parts.append(html[at:])
     end_block()
@@ -115,20 +130,24 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
 def outside_names(path: tuple[str, ...]) -> list[set[str]]:
     """The ``OUTSIDE_WORDS`` in each element's name, for the elements of the path that have any.
 
-    A word that is only part of a name, as in ``no-comments``, begins with a hyphen.
+    A word that is only part of a name, as in ``no-comments``, begins with a
+    hyphen.  ``DOUBTFUL`` elements add their tag, as in ``<form>``.
     """
-    found = []
+    found, in_article = [], False
     for tag, _, names in (step.partition(".") for step in path):
+        in_article |= tag == "article"
+        words = {f"<{tag}>"} if tag in DOUBTFUL and not (in_article and tag == "header") else set()
         if names and tag not in ("html", "body"):
-            found.append({name if name in OUTSIDE_WORDS else f"-{word}" for name in names.split()
-                          for word in OUTSIDE_WORDS.intersection(re.split(r"[^a-z]+", name))})
+            words |= {name if name in OUTSIDE_WORDS else f"-{word}" for name in names.split()
+                      for word in OUTSIDE_WORDS.intersection(re.split(r"[^a-z]+", name))}
+        found.append(words)
     return [words for words in found if words]
 
 
-def path_levels(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], float]:
+def path_levels(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     """Each path's ratio, squared, smoothed over the order of the page."""
     on_path = defaultdict(list)
-    for i, (path, _) in enumerate(blocks):
+    for i, (path, _, _) in enumerate(blocks):
         on_path[path].append(i)
     ratio = np.zeros(len(blocks))
     for places in on_path.values():
@@ -140,7 +159,7 @@ def path_levels(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ..
     return {path: smooth[places].mean() * ratio[places[0]] for path, places in on_path.items()}
 
 
-def content_blocks(blocks: list[tuple[tuple[str, ...], str]], least_share: float = 0.25) -> list[str]:
+def content_blocks(blocks: list[Block], least_share: float = 0.25) -> list[str]:
     """Texts of the blocks on content paths.
 
     A path is content if its smoothed ratio reaches ``least_share`` of the
@@ -151,14 +170,14 @@ def content_blocks(blocks: list[tuple[tuple[str, ...], str]], least_share: float
     """
     if not blocks:
         return []
-    names = {path: outside_names(path) for path, _ in blocks}
+    names = {path: outside_names(path) for path, _, _ in blocks}
     usual: set[str] = set()
     if any(names.values()):
         level = path_levels(blocks)
         best = max(level, key=lambda path: level[path] * least_share ** (2 * len(names[path])))
         usual = set().union(*names[best])
         usual |= {f"-{word}" for word in usual}
-        blocks = [(path, text) for path, text in blocks if usual.issuperset(set().union(*names[path]))]
+        blocks = [block for block in blocks if usual.issuperset(set().union(*names[block[0]]))]
     level = path_levels(blocks)
     least = least_share ** 2 * max(level.values())
     content = {path for path, reached in level.items() if path[-1:] and path[-1] not in HEADINGS and (
@@ -166,8 +185,11 @@ def content_blocks(blocks: list[tuple[tuple[str, ...], str]], least_share: float
     content = content or set(level)
     # The body too, if content lies directly in it: menus, footers and adverts are gone by now.
     containers = {path[:-1] for path in content}
-    return [text for path, text in blocks
+    # What surrounds a container, short of the body, holds what belongs to it.
+    around = {path[:-1] for path in containers if path[:-1] and path[-2] not in ("html", "body")}
+    return [text for path, text, linked in blocks
             if path in content or any(path[:n] in containers for n in range(len(path) + 1))
+            or (not linked and any(path[:n] in around for n in range(len(path) + 1)))
             or (path[-1:] and path[-1] in HEADINGS and any(path[:-1] == c[:-1] for c in content))]
 
 
