@@ -35,7 +35,8 @@ class WordTokens:
         self._packed = Memo(self._pack)
 
     def _pack(self, chunk: str) -> bytes:
-        word = chunk.rstrip(TRAILING_MARKS)
+        # Lower case of İ ends in a combining dot, which the tokenizer doesn't separate from a mark behind it.
+        word = chunk if "İ" in chunk else chunk.rstrip(TRAILING_MARKS)
         if word != chunk and word.isalpha():
             return self._packed[word] + self._packed[chunk[len(word):]]
         if word.isalpha() and max(word) < "ɐ" and "İ" not in word:
