@@ -5,6 +5,11 @@ at least one of them is.  Each sentence gets a logistic score over its words
 and the beginnings of its words; a noisy-or joins them into the document's
 score, ``1 - prod(1 - p(sentence))``.  Training fits that joint score to the
 documents' labels, which teaches the sentence scores where the offence lies.
+
+Harmless sentences carry a little evidence too, and thousands of them would
+add up.  So evidence counts in full only as far as it exceeds what sentences of
+clean documents reach; below that, a document is judged by its average sentence,
+however long it is.
 """
 
 from __future__ import annotations
@@ -25,6 +30,10 @@ BUCKETS = 1 << 18
 SENTENCE = re.compile(r"[^.!?\n]+")
 EDGES = ".,;:!?\"'()[]*$%&#|-"
 
+#: Evidence below the level of clean sentences counts as if a document had this many of them,
+#: and no more than so many times that level, which itself is at most this.
+AVERAGE_SENTENCES, MOST_LEVELS, MOST_LEVEL = 20, 3, 0.15
+
 #: Sentence scores from here on are reported as offending.
 OFFENDING = 0.5
 
@@ -82,6 +91,24 @@ def train(examples: list[tuple[int, np.ndarray, np.ndarray]], epochs: int = 12,
     return weights
 
 
+def clean_level(examples: list[tuple[int, np.ndarray, np.ndarray]], weights: np.ndarray) -> float:
+    """The highest evidence of any sentence in a clean document, up to ``MOST_LEVEL``."""
+    level = 0.0
+    for label, ids, sizes in examples:
+        if label == 0 and len(sizes):
+            starts = np.cumsum(sizes.astype(int)) - sizes.astype(int)
+            level = max(level, np.logaddexp(0, np.add.reduceat(weights[ids], starts) + weights[-1]).max())
+    return min(float(level), MOST_LEVEL)
+
+
+def joint_evidence(evidence: np.ndarray, level: float) -> float:
+    """A document's evidence from that of its sentences, where ``level`` is normal for clean ones."""
+    if not len(evidence):
+        return 0.0
+    usual = np.minimum(evidence, level).mean() * AVERAGE_SENTENCES
+    return float(np.maximum(evidence - level, 0).sum() + min(usual, MOST_LEVELS * level))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: HoldOut, label: str = "toxic",
                    id_col: str = "doc_id", text_col: str = "text", most_of_each: int = 2500) -> DataFrame:
     """Score every document's whole text and point out its offending sentences.
@@ -90,15 +117,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: HoldOut, label:
     ``held_out``.  Returns one row per input row: ``id_col``, ``held_out``,
     ``score`` (0 to 1), ``predicted`` (1 from 0.5 on) and ``offending``, the
     character ranges and scores of sentences that are toxic by themselves.
-    Null, empty and wordless texts score 0.  Only the text is scored: other
+    Null, empty and wordless texts score 0, and a text doesn't become toxic by
+    its length.  Only the text is scored: other
     columns are not read, and repeated rows get the same score.
     """
     examples = read_examples(docs, labelled_sample(labels, label, held_out, most_of_each, id_col),
                              sentence_features, id_col, text_col)
-    shared = docs.sparkSession.sparkContext.broadcast(train(examples).astype(np.float32))
+    learned = train(examples)
+    shared = docs.sparkSession.sparkContext.broadcast((learned.astype(np.float32), clean_level(examples, learned)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = shared.value.astype(float)
+        weights, level = shared.value
+        weights = weights.astype(float)
         bias = float(weights[-1])
         value = Memo(lambda word: float(weights[word_features(word)].sum()))
         weigh = value.__getitem__
@@ -106,10 +136,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: HoldOut, label:
             scores, places = [], []
             for item in batch.column(2):
                 text = item.as_py() or ""
-                sentences = SENTENCE.findall(text.lower())
+                sentences = [s for s in SENTENCE.findall(text.lower()) if s.strip()]
                 logits = np.array([sum(map(weigh, set(s.split()))) for s in sentences]) + bias
-                evidence = np.logaddexp(0, logits).sum() if any(map(str.strip, sentences)) else 0.0
-                scores.append(float(-np.expm1(-evidence)))
+                scores.append(float(-np.expm1(-joint_evidence(np.logaddexp(0, logits), level))))
                 places.append([
                     {"start": m.start(), "end": m.end(), "score": p}
                     for m in SENTENCE.finditer(text)
