@@ -105,8 +105,11 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     def row(id_: Column, sha256: Column) -> Column:
         return F.concat(F.coalesce(id_.cast("string"), F.lit("")), F.lit("|"), sha256)
 
+    key = "_row"
+    while key in docs.columns:
+        key += "_"
     kept = find_copies(docs, id_col, text_col).where("kept")
-    kept = kept.select(row(F.col(id_col), F.col("text_sha256")).alias("_row"))
+    kept = kept.select(row(F.col(id_col), F.col("text_sha256")).alias(key))
     sha256 = F.sha2(normalised(F.col(text_col)).cast("binary"), 256)
-    return (docs.withColumn("_row", row(F.col(id_col), sha256)).join(kept, "_row", "left_semi")
-            .dropDuplicates(["_row"]).select(*docs.columns))
+    return (docs.withColumn(key, row(F.col(id_col), sha256)).join(kept, key, "left_semi")
+            .dropDuplicates([key]).select(*docs.columns))

@@ -131,3 +131,10 @@ def score_quality(docs: DataFrame, model: np.ndarray, threshold: float = 0.7, te
 
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return docs.mapInArrow(run, f"{kept}, score double, predicted int")
+
+
+def keep_predicted(docs: DataFrame, model: np.ndarray, threshold: float = 0.7, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that score ``threshold`` or more, with all their columns under any name."""
+    renamed = docs.toDF(*[f"own_{i}" for i in range(len(docs.columns))])
+    scored = score_quality(renamed, model, threshold, renamed.columns[docs.columns.index(text_col)])
+    return scored.where("predicted = 1").select(*renamed.columns).toDF(*docs.columns)
