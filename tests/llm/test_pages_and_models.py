@@ -12,7 +12,7 @@ import pytest
 from linewise.llm.html_text import extract_pages, extract_text
 from linewise.llm.labelled import HoldOut
 from linewise.llm.quality import fit_quality, score_quality
-from linewise.llm.queries import page_archive
+from linewise.llm.queries import TOXICITY_HELD_OUT, page_archive
 from linewise.llm.toxicity import score_toxicity
 from linewise.llm.url_filter import UrlRule, judge_urls
 from linewise.llm.warc import archive_pages, chunked, parse_records, read_archives, unchunked, write_archives
@@ -71,6 +71,37 @@ def test_long_comments_do_not_displace_a_short_article():
     assert extract_text(page).startswith("A short article")
 
 
+PARAGRAPH = "This paragraph, made up for the test, is long enough. It has marks, and more of them; so it counts."
+
+
+@pytest.mark.parametrize("page", [
+    "<body><form id=all><nav>Home</nav><div id=c>{}</div></form></body>",
+    "<body><header><nav>Home</nav><div id=c>{}</div></body>",
+    "<body><header>Site, and its motto.</header><article>{}</article><form><p>Your comment, please.</p></form></body>",
+])
+def test_forms_and_headers_around_an_article(page):
+    assert extract_text(page.format(f"<p>{PARAGRAPH}</p>" * 4)) == "\n".join([PARAGRAPH] * 4)
+
+
+def test_short_parts_in_containers_of_their_own():
+    text = f"<p>{PARAGRAPH}</p>" * 4
+    page = (f'<div class="page"><div class="lead">Short lead</div><div class="photo">A caption</div>'
+            f'<div class="text">{text}</div><section class="end"><p>The end.</p></section></div><form>Mail</form>')
+    assert extract_text(f"<body>{page}</body>") == "\n".join(["Short lead", "A caption", *[PARAGRAPH] * 4, "The end."])
+
+
+def test_long_clean_texts_are_not_toxic(spark, sf01):
+    docs, labels = read_table(spark, sf01, "documents"), read_table(spark, sf01, "labels")
+    marked = docs.join(labels, "doc_id").select("doc_id", "text", "toxic").orderBy("doc_id").toPandas()
+    clean = "\n".join(marked.text[marked.toxic == 0].fillna("")[:400])
+    # An insult made up for the test, of words that the labelled documents call toxic.
+    rows = [(-1, clean), (-2, clean + "\nyou pathetic worthless idiot, disgusting trash, stupid moron"), (-3, " \n")]
+    more = docs.select("doc_id", "text").unionByName(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = {r.doc_id: r for r in score_toxicity(more, labels, TOXICITY_HELD_OUT).where("doc_id < 0").collect()}
+    assert (found[-1].predicted, found[-2].predicted, found[-3].score) == (0, 1, 0.0)
+    assert len(found[-2].offending) >= 1
+
+
 def test_archives_give_back_every_page(spark, pages, scratch):
     html = {r.page_id: (r.html or "").encode() for r in pages.collect()}
     for row in archive_pages(pages, segment=300, chunk=70, records_per_file=3).collect():

@@ -18,6 +18,7 @@ from linewise.llm.exact_dedup import drop_copies, find_copies, grow_directory
 from linewise.llm.near_dedup import PARITY_WORDS, drop_near_copies, find_near_copies, parity
 from linewise.llm.packing import pack_documents
 from linewise.llm.quality_rules import TEXT_RULES, keep_good, measure_documents, order_rules
+from linewise.llm.word_tokens import TRAILING_MARKS, WordTokens
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Made-up documents: null, empty, blank, odd scripts, repeats, a long text and near copies of it.
@@ -158,3 +159,13 @@ def test_rules_are_ordered_by_the_whole_table(spark):
     docs = spark.createDataFrame([(i, "first" if i < 100 else "rest") for i in range(4000)], "doc_id long, text string")
     rules = {word: lambda text, word=word: text.contains(word) for word in ("first", "rest")}
     assert order_rules(docs, rules, sample_rows=80) == ["rest", "first"]
+
+
+def test_word_tokens_equal_the_tokenizer():
+    data = _file("word_bpe_49k.json").decode()
+    tokenizer, tokens = Tokenizer.from_str(data), WordTokens(data)
+    random = np.random.default_rng(4)
+    parts = ["İ", "I", "i", "an", "é", "ß", "中", " ", "\n", "7", *TRAILING_MARKS]
+    texts = ["".join(random.choice(parts, 9)) for _ in range(3000)] + [f"x İ{m} aİ{m}{m}" for m in TRAILING_MARKS]
+    for text in texts:
+        assert tokens.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
