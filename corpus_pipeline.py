@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linewise.llm.exact_dedup import drop_copies
 from linewise.llm.near_dedup import drop_near_copies
 from linewise.llm.packing import pack_documents
-from linewise.llm.quality import fit_quality, score_quality
+from linewise.llm.quality import fit_quality, keep_predicted
 from linewise.llm.quality_rules import keep_good
 from linewise.llm.queries import QUALITY_HELD_OUT, tokenizer_file
 from linewise.session import new_work_path
@@ -27,7 +27,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model predicts to be good; it learns from all labelled documents."""
     model = fit_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"), QUALITY_HELD_OUT)
-    return score_quality(docs, model).where("predicted = 1").select(*docs.columns)
+    return keep_predicted(docs, model)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
