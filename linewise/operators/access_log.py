@@ -109,10 +109,18 @@ def client_of(line: Column) -> Column:
 
 def referrer_of(line: Column) -> Column:
     """In a combined-format line, the quoted field after the status; '' if there is none."""
+    return F.regexp_extract(_after_status(line), '^[^"]*"([^"]*)"', 1)
+
+
+def _after_status(line: Column) -> Column:
     line = clean_line(line)
     request = F.regexp_extract(line, COMBINED_REQUEST, 0)
-    rest = line.substr(F.position(request, line) + F.length(request), F.length(line))
-    return F.regexp_extract(rest, '^[^"]*"([^"]*)"', 1)
+    return line.substr(F.position(request, line) + F.length(request), F.length(line))
+
+
+def response_size(line: Column) -> Column:
+    """In a combined-format line, the number after the status and a space; null if there is none within 64 bits."""
+    return F.regexp_extract(_after_status(line), r"^ ([0-9]+)(?: |\z)", 1).try_cast("bigint")
 
 
 def request_target(request: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from linewise.functions.text import clean_line, java_split, java_trim
 from linewise.operators import access_log as ops
 from linewise.operators.aggregates import count_by
+from linewise.operators.selection import exact_quantiles
 from linewise.sources.tables import read_table
 
 SESSION_GAP = "INTERVAL 30 MINUTES"
@@ -372,6 +373,29 @@ def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _page() -> Column:
+    """The requested path without its query."""
+    return F.substring_index(ops.request_target(F.col("request")), "?", 1)
+
+
+def _first_requests(spark: SparkSession, data_dir: str, *fields: Column) -> DataFrame:
+    """``fields`` of combined-format lines, for each file line's first delivery only, if that is readable."""
+    return (
+        ops.with_access_fields(_lines(spark, data_dir), "combined")
+        # Nulls come first in the order of structs, and so do unstamped deliveries.
+        .select("file_name", "line_no",
+                F.struct("loaded_at", F.when(F.col("_ok"), F.struct(*fields)).alias("r")).alias("delivery"))
+        .groupBy("file_name", "line_no").agg(F.min("delivery").alias("first"))
+        .where("first.r IS NOT NULL").select("first.r.*")
+    )
+
+
+def page_size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its responses of known size, and the exact median and 95th percentile of bytes sent."""
+    sizes = _first_requests(spark, data_dir, _page().alias("page"), ops.response_size(F.col("line")).alias("size"))
+    return exact_quantiles(sizes, "page", "size", {"median_bytes": 50, "p95_bytes": 95}, n="responses")
+
+
 def page_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often one page is requested right after another by the same client, within 30 minutes.
 
@@ -381,17 +405,10 @@ def page_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     first of the next, so a client with a large share of all rows is never
     sorted in one task.
     """
-    fields = F.struct(
-        F.col("time").alias("t"), "file_name", "line_no", ops.client_of(F.col("line")).alias("client"),
-        F.substring_index(ops.request_target(F.col("request")), "?", 1).alias("page"))
-    requests = (
-        ops.with_access_fields(_lines(spark, data_dir), "combined")
-        # Nulls come first in the order of structs, and so do unstamped deliveries.
-        .select("file_name", "line_no", F.struct("loaded_at", F.when(F.col("_ok"), fields).alias("r")).alias("delivery"))
-        .groupBy("file_name", "line_no").agg(F.min("delivery").alias("first"))
-        .where("first.r IS NOT NULL").select("first.r.*")
-        .select("client", F.date_trunc("hour", "t").alias("hour"), F.struct("t", "file_name", "line_no", "page").alias("r"))
-    )
+    requests = _first_requests(
+        spark, data_dir, F.col("time").alias("t"), F.col("file_name"), F.col("line_no"),
+        ops.client_of(F.col("line")).alias("client"), _page().alias("page"),
+    ).select("client", F.date_trunc("hour", "t").alias("hour"), F.struct("t", "file_name", "line_no", "page").alias("r"))
 
     def steps(rows: DataFrame, before: Column, to: str) -> DataFrame:
         paired = rows.withColumn("_before", before)

@@ -1,26 +1,27 @@
-"""Keeping a stored day-and-path hit table current from new deliveries only.
+"""Keeping a stored day-and-path hit table current from new deliveries, with its history.
 
-The store is a folder with two parts:
+Merging a batch counts only the batch's lines, adds them to the current counts
+of the same days and writes those days anew; other days keep their files.  The
+store is a folder with two parts:
 
-* ``versions/v=<n>/day=<d>``: the counts of each day that batch ``n`` touched.
-* ``log``: one row per merged batch (``batch_id``, ``version``, ``days``),
-  appended after its counts are complete.
+* ``data/v=<folder>/day=<d>``: the counts of each day that one merge touched.
+* ``log/<n>.json``: the state after batch ``n``: the batches merged so far, the
+  folder each of them wrote, and the folder that holds each day's counts.
 
-Merging a batch counts only the batch's lines, adds the counts to the latest
-ones of the same days (new keys are inserted, existing keys increased) and
-writes those days under the next version; other days keep their files.  The
-log entry is written last, so a crash in between leaves unreferenced files
-that the retry overwrites.  A batch id that is already in the log is skipped,
-which makes re-running a batch harmless.  Readers take each day from the
-latest version that the log names for it.
+A batch is merged at the moment its log entry gets its name, which fails if
+another writer has taken it.  The loser merges again on top of the winner's
+counts, so none are lost.  Readers need the latest entry only, however many
+batches there are, and earlier entries still name the counts as they stood.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
 from collections.abc import Collection
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,52 +29,118 @@ from linewise.operators import access_log as ops
 from linewise.sources.tables import write_table
 
 KEYS = ["day", "seg1", "seg2", "seg3"]
-COUNTS_SCHEMA = "day date, seg1 string, seg2 string, seg3 string, hits bigint"
-LOG_SCHEMA = "batch_id string, version int, days array<date>"
-
-
-def _merge_log(spark: SparkSession, store: str) -> DataFrame:
-    """One small row per merged batch."""
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(f"{store}/log")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+STORED = "seg1 string, seg2 string, seg3 string, added bigint, hits bigint, v string, day date"
+NOTHING = {"batches": [], "folders": [], "days": {}}
+
+
+class MergeLog:
+    """The numbered states of a store, as small files in any file system that Spark can write to."""
+
+    def __init__(self, spark: SparkSession, store: str):
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._io = spark._jvm.org.apache.commons.io.IOUtils
+        conf = spark._jsc.hadoopConfiguration()
+        self._files = self._hadoop.Path(store).getFileSystem(conf)
+        self._folder = self._files.makeQualified(self._hadoop.Path(f"{store}/log"))
+        self._context = self._hadoop.FileContext.getFileContext(self._folder.toUri(), conf)
+        self._no_options = spark._sc._gateway.new_array(getattr(self._hadoop, "Options$Rename"), 0)
+
+    def _path(self, name: str):
+        return self._hadoop.Path(self._folder, name)
+
+    def latest(self) -> int:
+        """The number of batches merged so far."""
+        if not self._files.exists(self._folder):
+            return 0
+        names = [status.getPath().getName() for status in self._files.listStatus(self._folder)]
+        return max([int(name.removesuffix(".json")) for name in names if name[0].isdigit()], default=0)
+
+    def state(self, number: int) -> dict:
+        if number == 0:
+            return NOTHING
+        stream = self._files.open(self._path(f"{number}.json"))
+        try:
+            return json.loads(self._io.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def add(self, number: int, state: dict) -> bool:
+        """Make ``state`` the one after batch ``number``; False if there is one already."""
+        staged = self._path(f".{uuid.uuid4().hex}")
+        stream = self._files.create(staged)
+        stream.write(bytearray(json.dumps(state).encode()))
+        stream.close()
+        try:
+            self._context.rename(staged, self._path(f"{number}.json"), self._no_options)
+        except Py4JJavaError as error:
+            self._files.delete(staged, False)
+            if "FileAlreadyExistsException" in error.java_exception.toString():
+                return False
             raise
-        return spark.createDataFrame([], LOG_SCHEMA)
+        return True
 
 
 def merged_batches(spark: SparkSession, store: str) -> list[str]:
-    """Ids of the batches merged so far."""
-    return sorted(row.batch_id for row in _merge_log(spark, store).select("batch_id").collect())
+    """Ids of the batches merged so far, in that order."""
+    log = MergeLog(spark, store)
+    return log.state(log.latest())["batches"]
+
+
+def _stored(spark: SparkSession, store: str, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], STORED)
+    return spark.read.schema(STORED).option("basePath", f"{store}/data").parquet(*folders)
+
+
+def read_counts(spark: SparkSession, store: str, days: Collection[dt.date] | None = None,
+                after: int | None = None) -> DataFrame:
+    """The hit table as it is now, or as it stood ``after`` so many batches.
+
+    With ``days`` only their rows; other days' files are not read.
+    """
+    log = MergeLog(spark, store)
+    return _counts(spark, store, log.state(log.latest() if after is None else after), days)
+
+
+def _counts(spark: SparkSession, store: str, state: dict, days: Collection[dt.date] | None) -> DataFrame:
+    wanted = None if days is None else {str(day) for day in days}
+    folders = [f"{store}/data/v={v}/day={day}" for day, v in state["days"].items() if wanted is None or day in wanted]
+    return _stored(spark, store, folders).select(*KEYS, "hits")
 
 
-def read_counts(spark: SparkSession, store: str, days: Collection[dt.date] | None = None) -> DataFrame:
-    """The current hit table, or only its rows of ``days``; other days' files are not read."""
-    latest = _merge_log(spark, store).select("version", F.explode("days").alias("day"))
-    latest = latest.groupBy("day").agg(F.max("version").alias("version")).collect()  # one row per calendar day
-    versions = f"{store}/versions"
-    paths = [f"{versions}/v={row.version}/day={row.day}" for row in latest if days is None or row.day in days]
-    if not paths:
-        return spark.createDataFrame([], COUNTS_SCHEMA)
-    stored = spark.read.schema(COUNTS_SCHEMA).option("basePath", versions).parquet(*paths)
-    return stored.select(*KEYS, "hits")
+def read_history(spark: SparkSession, store: str) -> DataFrame:
+    """``batch``, key, ``added`` and ``hits`` of every count that a batch changed; batches count from 1."""
+    log = MergeLog(spark, store)
+    folders = log.state(log.latest())["folders"]
+    numbers = [(v, number) for number, v in enumerate(folders, 1) if v]
+    # One row for each batch.
+    batches = spark.createDataFrame(numbers, "v string, batch bigint")
+    changed = _stored(spark, store, [f"{store}/data/v={v}" for v, _ in numbers]).where("added > 0")
+    return changed.join(F.broadcast(batches), "v").select("batch", *KEYS, "added", "hits")
 
 
 def merge_batch(spark: SparkSession, store: str, batch_id: str, lines: DataFrame) -> bool:
     """Upsert the path counts of one batch of raw access lines; False if already merged."""
-    log = _merge_log(spark, store).agg(
-        F.coalesce(F.max("version"), F.lit(0)).alias("version"),
-        F.coalesce(F.bool_or(F.col("batch_id") == batch_id), F.lit(False)).alias("merged")).first()
-    if log.merged:
+    log = MergeLog(spark, store)
+    if batch_id in log.state(log.latest())["batches"]:
         return False
-    version = log.version + 1
     delta = ops.access_log_counts(lines, on_error="drop").persist()
     try:
         days = sorted(row.day for row in delta.select("day").distinct().collect())
-        merged = read_counts(spark, store, set(days)).unionByName(delta).groupBy(*KEYS).agg(F.sum("hits").alias("hits"))
-        write_table(merged, f"{store}/versions/v={version}", ["day"])
+        new = delta.select(*KEYS, F.col("hits").alias("added"), "hits")
+        while True:
+            number = log.latest()
+            state = log.state(number)
+            if batch_id in state["batches"]:
+                return False
+            folder = uuid.uuid4().hex if days else ""
+            if days:
+                old = _counts(spark, store, state, days).select(*KEYS, F.lit(0).cast("bigint").alias("added"), "hits")
+                merged = old.unionByName(new).groupBy(*KEYS).agg(F.sum("added").alias("added"), F.sum("hits").alias("hits"))
+                write_table(merged, f"{store}/data/v={folder}", ["day"])
+            after = {"batches": [*state["batches"], batch_id], "folders": [*state["folders"], folder],
+                     "days": state["days"] | {str(day): folder for day in days}}
+            if log.add(number + 1, after):
+                return True
     finally:
         delta.unpersist()
-    entry = spark.createDataFrame([(batch_id, version, days)], LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(f"{store}/log")
-    return True

@@ -73,7 +73,8 @@ def test_merging_rewrites_only_the_days_of_the_batch(spark, scratch):
     assert merge("two", _request("/a/b/c/d"), _request("/a/b/c/e"), "unreadable")
     assert merge("three", "unreadable")
     assert not merge("two", _request("/a/b/c/d"))
-    assert incremental.merged_batches(spark, scratch) == ["one", "three", "two"]
+    assert incremental.merged_batches(spark, scratch) == ["one", "two", "three"]
     assert _rows(incremental.read_counts(spark, scratch), "day", "seg3") == [
         (dt.date(2017, 3, 8), "b", "c", "d", 1), (DAY, "b", "c", "d", 2), (DAY, "b", "c", "e", 1)]
-    assert [p.name for p in Path(scratch, "versions/v=2").glob("day=*")] == ["day=2017-03-09"]
+    written = sorted(sorted(p.name for p in folder.glob("day=*")) for folder in Path(scratch, "data").glob("v=*"))
+    assert written == [["day=2017-03-08", "day=2017-03-09"], ["day=2017-03-09"]]
