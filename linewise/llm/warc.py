@@ -57,18 +57,28 @@ def record(kind: str, fields: dict[str, object], block: bytes) -> bytes:
     return "\r\n".join(lines).encode() + END + block
 
 
+#: Header field with a page's URL as given, all special characters escaped.
+WRITTEN_URL = "Page-URL"
+
+
+def _url(fields: dict[str, str]) -> str | None:
+    return unquote(fields[WRITTEN_URL]) if WRITTEN_URL in fields else fields.get("WARC-Target-URI")
+
+
 def page_records(page: str | None, url: str | None, payload: bytes, first: str | None, segment: int,
                  chunk: int) -> Iterator[bytes]:
     """Records of one page; ``first`` is the page whose equal payload is stored, if another."""
     digest = b32encode(sha1(payload).digest()).decode()
 
     def name(of: str | None) -> str:
-        return f"<urn:page:{quote(of, safe='') if of is not None else '-'}:{digest}>"
+        return f"<urn:page:{quote(of, safe='').replace('-', '%2D') if of is not None else '-'}:{digest}>"
 
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
+    target = quote(url, safe="%/:=&?~#+!$,;'@()*[]") if url else None
     fields = {
-        "WARC-Record-ID": name(page), "WARC-Date": "1970-01-01T00:00:00Z",
-        "WARC-Target-URI": quote(url, safe="%/:=&?~#+!$,;'@()*[]") if url else None,
+        "WARC-Record-ID": name(page), "WARC-Date": "1970-01-01T00:00:00Z", "WARC-Target-URI": target,
+        # Only a URL with characters that none may have needs this to be read back as it was.
+        WRITTEN_URL: quote(url, safe="") if target != url and url else None,
         "WARC-Payload-Digest": f"sha1:{digest}", "Content-Type": "application/http;msgtype=response",
     }
     if first is not None:
@@ -152,9 +162,8 @@ def _opened(kind: str, fields: dict[str, str], message: bytes) -> dict:
     else:
         size = int(re.search(rb"Content-Length: (\d+)", head)[1])
     refers = RECORD_ID.fullmatch(fields.get("WARC-Refers-To", ""))
-    url = fields.get("WARC-Target-URI")
     return {
-        "page": None if page == "-" else unquote(page), "url": url and unquote(url), "payload_bytes": size,
+        "page": None if page == "-" else unquote(page), "url": _url(fields), "payload_bytes": size,
         "payload_digest": digest, "record_type": kind, "refers_to": refers and unquote(refers[1]), "payload": payload,
     }
 
@@ -165,8 +174,8 @@ _PAGE = pa.schema([("page", pa.string()), ("url", pa.string()), ("payload_bytes"
 _PAGE_SQL = ("page string, url string, payload_bytes long, payload_digest string, record_type string, "
              "refers_to string, payload binary")
 _PART = pa.schema([("origin", pa.string()), ("number", pa.int32()), ("total", pa.int64()),
-                   ("target", pa.string()), ("block", pa.binary())])
-_PART_SQL = "origin string, number int, total long, target string, block binary"
+                   ("url", pa.string()), ("block", pa.binary())])
+_PART_SQL = "origin string, number int, total long, url string, block binary"
 
 
 def read_archives(spark: SparkSession, path: str, keep_payload: bool = True) -> DataFrame:
@@ -187,7 +196,7 @@ def read_archives(spark: SparkSession, path: str, keep_payload: bool = True) ->
                             "origin": fields.get("WARC-Segment-Origin-ID", fields["WARC-Record-ID"]),
                             "number": int(fields["WARC-Segment-Number"]), "block": block,
                             "total": int(fields["WARC-Segment-Total-Length"]) if "WARC-Segment-Total-Length" in fields
-                            else None, "target": fields.get("WARC-Target-URI"),
+                            else None, "url": _url(fields),
                         })
                     else:
                         pages.append(_opened(kind, fields, block) | ({} if keep_payload else {"payload": None}))
@@ -201,8 +210,7 @@ def read_archives(spark: SparkSession, path: str, keep_payload: bool = True) ->
         message = b"".join(row["block"] for row in by_number.values())
         if list(by_number) != list(range(1, len(by_number) + 1)) or len(message) != rows[-1]["total"]:
             raise ValueError(f"segments of {rows[0]['origin']} are missing")
-        page = _opened("response", {"WARC-Record-ID": rows[0]["origin"]} | (
-            {"WARC-Target-URI": rows[0]["target"]} if rows[0]["target"] else {}), message)
+        page = _opened("response", {"WARC-Record-ID": rows[0]["origin"]}, message) | {"url": rows[0]["url"]}
         page |= {} if keep_payload else {"payload": None}
         # A repeated row wrote the same segments again: equal ids mean equal pages.
         return pa.Table.from_pylist([page] * (len(rows) // len(by_number)), schema=_PAGE)

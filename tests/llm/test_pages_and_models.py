@@ -115,6 +115,15 @@ def test_archives_give_back_every_page(spark, pages, scratch):
     assert archive_pages(pages.where("false")).count() == 0
 
 
+def test_archives_keep_urls_and_ids_as_they_are(spark, scratch):
+    urls = ["http://x/a%20b?c=%2F", "http://x/a b?c=é", "http://x/%", "", None, "not a url\r\n-", "http://x/a-b"]
+    rows = [(key, url, text) for url in urls for key, text in ((f"{url}-short", "x"), (f"{url}-long", f"{url}" * 900))]
+    rows += [("-", "http://x/", "dash"), ("%2D", "http://x/", "escaped")]
+    write_archives(spark.createDataFrame(rows, "page_id string, url string, html string"), scratch + "/warc", segment=500)
+    found = {r.page: r.url for r in read_archives(spark, f"{scratch}/warc").collect()}
+    assert found == {key: url or None for key, url, _ in rows}
+
+
 def test_ordinary_pages_are_split_and_joined(spark, sf001, scratch):
     found = page_archive(spark, sf001, f"{scratch}/warc")
     kinds = [kind for file in Path(scratch, "warc").glob("*.gz") for kind, _, _ in parse_records(gzip.decompress(file.read_bytes()))]
