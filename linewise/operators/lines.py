@@ -78,3 +78,29 @@ def scan_rule_matches(df: DataFrame, rules: Sequence[tuple[int, str]], text: Col
         df.select(*keep, F.explode(matched).alias("_m"))
         .select(F.col("_m.rule_id").alias("rule_id"), *keep, F.col("_m.groups").alias("groups"))
     )
+
+
+def line_templates(lines: DataFrame, share: float = 0.01, line_col: str = "line") -> DataFrame:
+    """Kinds of lines: the words they have in common, with ``''`` where they differ.
+
+    A word is constant at its place in the line if at least ``share`` of all
+    lines with words have it there; the others are values such as times or
+    addresses.  Returns ``template, lines, files``, rare templates included.
+
+    At most ``1 / share`` words can be constant at a place, so all constant
+    words together are no more than that many lines' worth; they go to every task.
+    """
+    words = lines.select("file_name", whitespace_tokens(drop_bom(F.col(line_col))).alias("words")).where(F.size("words") > 0)
+    least = words.count() * share
+    constant = (words.select(F.posexplode("words").alias("place", "word")).groupBy("place", "word")
+                .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least).groupBy("place")
+                .agg(F.collect_list("word").alias("words")).collect())
+    by_place = {row.place: row.words for row in constant}
+    known = [by_place.get(place, []) for place in range(max(by_place, default=-1) + 1)]
+    # One row that every line is compared with.
+    known = F.broadcast(lines.sparkSession.createDataFrame([(0, known)], "_all int, known array<array<string>>"))
+    template = F.transform("words", lambda word, place: F.when(
+        F.array_contains(F.get(F.col("known"), place), word), word).otherwise(F.lit("")))
+    rows = words.withColumn("_all", F.lit(0)).join(known, "_all").select("file_name", template.alias("template"))
+    return (rows.groupBy("template", "file_name").agg(F.count(F.lit(1)).alias("lines"))
+            .groupBy("template").agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("files")))

@@ -56,6 +56,11 @@ def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.word_counts(_lines(spark, data_dir))
 
 
+def line_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kinds of lines in the text files, by the words that at least a hundredth of them share in place."""
+    return ops.line_templates(_lines(spark, data_dir))
+
+
 def repeated_lines_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines repeated within a file, with their count and first line number."""
     return ops.repeated_lines_per_file(_lines(spark, data_dir))
