@@ -16,7 +16,6 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from linewise.llm.labelled import HoldOut, labelled_sample, read_examples
 from linewise.llm.memo import Memo
