@@ -47,5 +47,6 @@ def exact_quantiles(rows: DataFrame, key: str, value: str, percents: dict[str, i
                   .where((F.col("upto") >= F.col("rank")) & (F.col("upto") - F.col("n") < F.col("rank")))
                   .select("key", "name", (F.col("rank") - F.col("upto") + F.col("n")).alias("rank"),
                           F.col("range").alias("found")))
-    found = wanted.groupBy("key").agg(*[F.max(F.when(F.col("name") == name, F.col("found"))).alias(name) for name in percents])
+    found = wanted.groupBy("key").agg(*[
+        F.max(F.when(F.col("name") == name, F.col("found"))).alias(name) for name in percents])
     return totals.join(found, "key").select(F.col("key").alias(key), F.col("total").alias(n), *percents)
