@@ -423,3 +423,29 @@ def page_flows(spark: SparkSession, data_dir: str) -> DataFrame:
         within.unionByName(between).groupBy("from_page", "to_page", "client").agg(F.count(F.lit(1)).alias("n"))
         .groupBy("from_page", "to_page").agg(F.sum("n").alias("steps"), F.count(F.lit(1)).alias("clients"))
     )
+
+
+def client_peak_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's requests, the most within any 60 seconds, and when such a span first began.
+
+    Of repeated deliveries of a file line only the first counts.  Requests are
+    counted per second, then each hour is searched on its own, together with
+    the first seconds of the next one.  So a client with a large share of all
+    rows is spread over tasks.
+    """
+    per_second = _first_requests(
+        spark, data_dir, ops.client_of(F.col("line")).alias("client"), F.col("time").alias("t")
+    ).groupBy("client", "t").agg(F.count(F.lit(1)).alias("n"))
+    second = F.minute("t") * 60 + F.second("t")
+    before = F.col("t") - F.expr("INTERVAL 1 HOUR")
+    own = F.struct(F.to_date("t").alias("day"), F.hour("t").alias("hour"), second.alias("second"))
+    next_hours = F.when(second < 59, F.struct(
+        F.to_date(before).alias("day"), F.hour(before).alias("hour"), (second + 3600).alias("second")))
+    span = Window.partitionBy("client", "day", "hour").orderBy("second").rangeBetween(0, 59)
+    counted = (
+        per_second.select("client", "t", "n", F.inline(F.array_compact(F.array(own, next_hours))))
+        .withColumn("within", F.sum("n").over(span)).where("second < 3600")
+    )
+    peaks = counted.groupBy("client", "within").agg(F.sum("n").alias("n"), F.min("t").alias("t"))
+    return peaks.groupBy("client").agg(
+        F.sum("n").alias("requests"), F.max("within").alias("peak"), F.max_by("t", "within").alias("peak_start"))

@@ -7,12 +7,13 @@ as the call statistics job always did; ``call_rejects`` lists them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewise.operators import aggregates
 from linewise.operators import calls as ops
 from linewise.operators.clusters import standardized, with_segments
+from linewise.operators.similar_sets import similar_sets
 from linewise.plans.jobs import run_call_stats_job
 from linewise.session import new_work_path
 from linewise.sources.tables import read_table, table_path, write_table
@@ -67,14 +68,18 @@ def call_measure_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.call_measure_vectors(calls).select("caller", "callee", "measures")
 
 
+def _file_day() -> Column:
+    """The day in a call file's name; null when that holds no real date."""
+    digits = F.regexp_extract("file_name", r"^[^/]+/cdr_([0-9]{8})\.txt\z", 1)
+    return F.concat_ws("-", digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2)).try_cast("date")
+
+
 def caller_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per caller and day of the call file: calls, distinct callees and total duration.
 
     The day comes from the file name and is null when that holds no real date.
     """
-    digits = F.regexp_extract("file_name", r"^[^/]+/cdr_([0-9]{8})\.txt\z", 1)
-    day = F.concat_ws("-", digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2)).try_cast("date")
-    return _calls(spark, data_dir).groupBy("caller", day.alias("day")).agg(
+    return _calls(spark, data_dir).groupBy("caller", _file_day().alias("day")).agg(
         F.count(F.lit(1)).alias("calls"),
         F.countDistinct("callee").alias("callees"),
         F.sum("duration").alias("total_duration"),
@@ -233,3 +238,33 @@ def caller_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
     callers.withColumns(features).write.parquet(path)
     scaled = standardized(spark.read.parquet(path), list(features))
     return with_segments(scaled, list(features), k).select("caller", "calls", "callees", "mean_duration", "segment")
+
+
+def similar_callers(spark: SparkSession, data_dir: str, least_contacts: int = 5,
+                    similarity: float = 0.5) -> DataFrame:
+    """Pairs of callers who call largely the same people, such as one subscriber under two numbers.
+
+    Contacts are the distinct callees other than the caller; callers with
+    fewer than ``least_contacts`` are left out.
+    """
+    contacts = _calls(spark, data_dir).where(F.col("caller") != F.col("callee"))
+    pairs = similar_sets(contacts, "caller", "callee", least_contacts, similarity)
+    return pairs.withColumnsRenamed({"a": "caller_a", "b": "caller_b"})
+
+
+def caller_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the callers who began in a week still call so many weeks later, and their share.
+
+    Weeks start on Monday.  A caller begins in the week of the earliest call
+    file with a real date that holds one of its calls.
+    """
+    day = _file_day()
+    week = F.date_sub(day, F.weekday(day)).alias("week")
+    weeks = _calls(spark, data_dir).select("caller", week).where("week IS NOT NULL").distinct()
+    first = F.min("week").over(Window.partitionBy("caller")).alias("first_week")
+    counts = weeks.select(first, "week").groupBy(
+        "first_week", (F.date_diff("week", "first_week") / 7).cast("int").alias("weeks_later")
+    ).agg(F.count(F.lit(1)).alias("callers"))
+    # All of them call in their first week.
+    began = F.max("callers").over(Window.partitionBy("first_week"))
+    return counts.withColumn("share", F.col("callers") / began)
