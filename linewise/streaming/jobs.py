@@ -22,9 +22,10 @@ from linewise.operators import access_log as access_ops
 from linewise.operators import calls as call_ops
 from linewise.operators import ledger as ledger_ops
 from linewise.operators import lines as line_ops
-from linewise.streaming.runner import append_files, landing_stream, read_changelog, start, upsert
+from linewise.streaming.runner import AppendSink, append_files, landing_stream, read_changelog, start, update, upsert
 
 PATH_KEYS = ["day", "seg1", "seg2", "seg3"]
+PAIR_KEYS = ["caller", "callee"]
 
 
 def stream_access_log_counts(spark: SparkSession, landing: str, schema: StructType, out: str, state: str,
@@ -32,7 +33,7 @@ def stream_access_log_counts(spark: SparkSession, landing: str, schema: StructTy
     """Day and path hits kept current; bad lines go to ``out/rejects`` instead of stopping the stream."""
     lines = landing_stream(spark, landing, schema)
     counts = access_ops.access_log_counts(lines, on_error="drop")
-    queries = [start(upsert(counts, f"{out}/counts", f"{state}/counts", "access_log_counts"), every)]
+    queries = [start(upsert(counts, f"{out}/counts", f"{state}/counts", "access_log_counts", PATH_KEYS), every)]
     rejects = access_ops.access_log_rejects(landing_stream(spark, landing, schema))
     queries.append(start(append_files(rejects.select("file_name", "line_no", "line"), f"{out}/rejects",
                                f"{state}/rejects", "access_log_rejects"), every))
@@ -64,19 +65,20 @@ def stream_call_pair_stats(spark: SparkSession, landing: str, schema: StructType
     stats = calls.groupBy("caller", "callee").agg(
         F.count(F.lit(1)).alias("calls"), F.avg("duration").alias("avg_duration")
     )
-    queries = [start(upsert(stats, f"{out}/stats", f"{state}/stats", "call_pair_stats"), every)]
+    queries = [start(upsert(stats, f"{out}/stats", f"{state}/stats", "call_pair_stats", PAIR_KEYS), every)]
     return queries
 
 
 def read_call_pair_stats(spark: SparkSession, out: str) -> DataFrame:
-    return read_changelog(spark, f"{out}/stats", ["caller", "callee"], ["calls", "avg_duration"])
+    return read_changelog(spark, f"{out}/stats", PAIR_KEYS, ["calls", "avg_duration"])
 
 
 def stream_monthly_totals(spark: SparkSession, landing: str, schema: StructType, out: str, state: str,
         every: str | None = None) -> list[StreamingQuery]:
     """Month-of-year totals kept current; bad lines go to ``out/rejects``."""
     ledger = ledger_ops.parse_ledger(landing_stream(spark, landing, schema), on_error="drop")
-    queries = [start(upsert(ledger_ops.monthly_totals(ledger), f"{out}/totals", f"{state}/totals", "monthly_totals"), every)]
+    totals = ledger_ops.monthly_totals(ledger)
+    queries = [start(upsert(totals, f"{out}/totals", f"{state}/totals", "monthly_totals", ["month"]), every)]
     rejects = ledger_ops.ledger_rejects(landing_stream(spark, landing, schema))
     queries.append(start(append_files(rejects, f"{out}/rejects", f"{state}/rejects", "ledger_rejects"), every))
     return queries
@@ -90,7 +92,7 @@ def stream_line_counts(spark: SparkSession, landing: str, schema: StructType, ou
         every: str | None = None) -> list[StreamingQuery]:
     """Whole-line counts kept current as lines arrive."""
     counts = line_ops.line_counts(landing_stream(spark, landing, schema))
-    queries = [start(upsert(counts, f"{out}/counts", f"{state}/counts", "line_counts"), every)]
+    queries = [start(upsert(counts, f"{out}/counts", f"{state}/counts", "line_counts", ["line"]), every)]
     return queries
 
 
@@ -109,17 +111,22 @@ def stream_regex_alerts(spark: SparkSession, landing: str, schema: StructType, r
 
 
 def stream_dedup_access_lines(spark: SparkSession, landing: str, schema: StructType, out: str, state: str,
-        every: str | None = None) -> list[StreamingQuery]:
-    """Each (file_name, line_no) once: its delivery with the earliest ``loaded_at``, unstamped ones first.
-
-    The state keeps the earliest delivery seen for every key, so the result
-    does not depend on the order in which rows or files arrive.
+        every: str | None = None, files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Append each (file_name, line_no) once: the delivery that arrives first.
+
+    Of deliveries in one micro-batch, the one with the earliest ``loaded_at``
+    counts, unstamped ones first, whatever the order of rows and files.  So
+    files that belong together should arrive in one micro-batch, which by
+    default takes all that have landed.  However late a line is delivered
+    again, it isn't appended again.
     """
-    lines = landing_stream(spark, landing, schema)
-    first = lines.groupBy("file_name", "line_no").agg(F.min(F.struct("loaded_at", "line")).alias("_first"))
-    first = first.select("file_name", "line_no", "_first.line", "_first.loaded_at")
-    return [start(upsert(first, f"{out}/first", f"{state}/first", "dedup_access_lines"), every)]
+    # The same for all rows of a micro-batch, also when it is replayed.
+    lines = landing_stream(spark, landing, schema, files_per_trigger).withColumn("_batch", F.current_timestamp())
+    first = lines.groupBy("file_name", "line_no").agg(
+        F.min(F.struct("loaded_at", "line")).alias("_first"), F.min("_batch").alias("_began"), F.max("_batch").alias("_now"))
+    new = first.where("_began = _now").select("file_name", "line_no", "_first.line", "_first.loaded_at")
+    return [start(update(new, AppendSink(f"{out}/first"), f"{state}/first", "dedup_access_lines"), every)]
 
 
 def read_first_deliveries(spark: SparkSession, out: str) -> DataFrame:
-    return read_changelog(spark, f"{out}/first", ["file_name", "line_no"], ["line", "loaded_at"])
+    return spark.read.parquet(f"{out}/first").drop("batch_id")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import time
 from datetime import datetime
 
 from linewise.streaming import jobs
+from linewise.streaming.runner import ChangelogSink, read_changelog
 
 SCHEMA = "file_name string, line_no long, line string, loaded_at timestamp"
 
@@ -39,3 +41,30 @@ def test_first_delivery_wins_whatever_the_order(spark, scratch):
     jobs.stream_dedup_access_lines(spark, f"{scratch}/in", schema, f"{scratch}/out", f"{scratch}/state")
     first = jobs.read_first_deliveries(spark, f"{scratch}/out").collect()
     assert sorted((r.line_no, r.line) for r in first) == [(i, "day 1") for i in range(20)]
+
+
+def test_lines_delivered_again_are_not_appended_again(spark, scratch):
+    landing, kept = f"{scratch}/in", {}
+    for day, numbers in [(1, range(5)), (2, range(3, 9)), (3, range(9)), (4, range(12))]:
+        rows = [("f", i, f"day {day}", datetime(2017, 3, day)) for i in numbers]
+        _land(spark, landing, rows * 2, files=2)
+        jobs.stream_dedup_access_lines(spark, landing, spark.read.parquet(landing).schema, f"{scratch}/out", f"{scratch}/state")
+        before = kept
+        found = [(r.line_no, r.line) for r in jobs.read_first_deliveries(spark, f"{scratch}/out").collect()]
+        kept = dict(found)
+        assert len(found) == len(kept) and before.items() <= kept.items()
+    assert kept == {i: f"day {1 if i < 5 else 2 if i < 9 else 4}" for i in range(12)}
+
+
+def test_reading_starts_from_the_latest_table(spark, scratch):
+    rng, sink, expected = random.Random(2), ChangelogSink(scratch, ["k"], compact_every=4), {}
+    for number in range(10):
+        changed = {rng.randrange(12): number * 100 + i for i in range(5)}
+        expected |= changed
+        batch = spark.createDataFrame(list(changed.items()), "k int, v int")
+        for _ in range(1 + number % 2):  # every second batch is replayed
+            sink(batch, number)
+        table = read_changelog(spark, scratch, ["k"], ["v"])
+        assert {r.k: r.v for r in table.collect()} == expected
+    assert {"/".join(path.split("/")[-3:-1]) for path in table.inputFiles()} == {
+        "tables/batch_id=7", "changes/batch_id=8", "changes/batch_id=9"}
