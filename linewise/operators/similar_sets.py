@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from linewise.session import new_work_path
 
+#: Parts into which members with equally many owners are dealt.
+SLOTS = 64
+
 
 def similar_sets(members: DataFrame, owner: str, member: str, least_size: int = 1,
                  similarity: float = 0.5) -> DataFrame:
@@ -32,23 +35,20 @@ def similar_sets(members: DataFrame, owner: str, member: str, least_size: int =
     sizes = rows.groupBy("owner").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= least_size)
     rows = rows.join(sizes, "owner")
     rarity = rows.groupBy("member").agg(F.count(F.lit(1)).alias("owners"))
-    (rows.join(rarity, "member")
-     .withColumn("place", F.row_number().over(Window.partitionBy("owner").orderBy("owners", "member")))
-     .write.parquet(f"{path}/ranked"))
+    # All sets order their members alike, from rare to common, by levels that hold few of a set's members each.
+    level = F.struct("owners", F.pmod(F.xxhash64("member"), F.lit(SLOTS)).alias("slot"))
+    rows.join(rarity, "member").withColumn("level", level).write.parquet(f"{path}/ranked")
     ranked = spark.read.parquet(f"{path}/ranked")
+    before = F.sum("n").over(Window.partitionBy("owner").orderBy("level").rowsBetween(Window.unboundedPreceding, -1))
+    levels = ranked.groupBy("owner", "size", "level").agg(F.count(F.lit(1)).alias("n"))
 
     # The small allowance keeps rounding from leaving out a member too many.
     telling = F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1
-    rarest = ranked.where(F.col("place") <= telling)
-    a, b = (rarest.select("member", F.col("owner").alias(x), F.col("size").alias(f"size_{x}"),
-                          F.col("place").alias(f"place_{x}")) for x in "ab")
-    # Of the members up to a common one and of those after it, the smaller numbers can be shared at best.
-    most = F.least("place_a", "place_b") + F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
-    likely = (
-        a.join(b, "member").where(F.col("a") < F.col("b"))
-        .groupBy("a", "b", "size_a", "size_b").agg(F.min(most).alias("most"))
-        .where(F.col("most") >= similarity * (F.col("size_a") + F.col("size_b") - F.col("most")) - 1e-9)
-    )
+    levels = levels.withColumn("before", F.coalesce(before, F.lit(0))).where(F.col("before") < telling)
+    rarest = ranked.where("owners > 1").join(levels.select("owner", "level"), ["owner", "level"], "left_semi")
+    a, b = (rarest.select("member", F.col("owner").alias(x), F.col("size").alias(f"size_{x}")) for x in "ab")
+    alike = F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b") - 1e-9
+    likely = a.join(b, "member").where((F.col("a") < F.col("b")) & alike).drop("member").distinct()
     of_a = ranked.select(F.col("owner").alias("a"), "member")
     of_b = ranked.select(F.col("owner").alias("b"), "member")
     shared = likely.join(of_a, "a").join(of_b, ["b", "member"]).groupBy("a", "b", "size_a", "size_b").agg(
