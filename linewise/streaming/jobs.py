@@ -121,7 +121,7 @@ def stream_dedup_access_lines(spark: SparkSession, landing: str, schema: StructT
     again, it isn't appended again.
     """
     # The same for all rows of a micro-batch, also when it is replayed.
-    lines = landing_stream(spark, landing, schema, files_per_trigger).withColumn("_batch", F.current_timestamp())
+    lines = landing_stream(spark, landing, schema, files_per_trigger, None).withColumn("_batch", F.current_timestamp())
     first = lines.groupBy("file_name", "line_no").agg(
         F.min(F.struct("loaded_at", "line")).alias("_first"), F.min("_batch").alias("_began"), F.max("_batch").alias("_now"))
     new = first.where("_began = _now").select("file_name", "line_no", "_first.line", "_first.loaded_at")

@@ -33,6 +33,18 @@ def test_running_query_counts_files_that_land_later(spark, scratch):
             query.stop()
 
 
+def test_many_small_files_are_one_micro_batch(spark, scratch):
+    # Made-up lines of all kinds, each kind readable to one of the jobs.
+    lines = ["a b 2", "a,b", '1.1.1.1 - - [01/Mar/2017:00:33:14 +0800] "GET /a/b/c/d HTTP/1.1" 200 5']
+    _land(spark, f"{scratch}/in", [("f", i, lines[i % 3], None) for i in range(60)], files=6)
+    schema = spark.read.parquet(f"{scratch}/in").schema
+    started = [*jobs.stream_access_log_counts(spark, f"{scratch}/in", schema, f"{scratch}/hits", f"{scratch}/s1"),
+               *jobs.stream_call_pair_stats(spark, f"{scratch}/in", schema, f"{scratch}/calls", f"{scratch}/s2"),
+               *jobs.stream_access_rejects(spark, f"{scratch}/in", schema, f"{scratch}/bad", f"{scratch}/s3")]
+    assert [query.lastProgress["batchId"] for query in started] == [0] * 4
+    assert [r.hits for r in jobs.read_access_log_counts(spark, f"{scratch}/hits").collect()] == [20]
+
+
 def test_first_delivery_wins_whatever_the_order(spark, scratch):
     def at(day):
         return datetime(2017, 3, day)
