@@ -3,7 +3,8 @@
 Most patterns can only match a text that has certain words or characters.
 Each rule is filed under the rarest of those, and a text is tried against the
 rules filed under what it contains.  So the work grows with the likely matches,
-not with texts times rules, and neither side has to fit into a task's memory.
+not with texts times rules.  The filed rules go to every task, a bounded number
+in each pass over the texts, so the texts stay where they are.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from linewise.session import new_work_path
 #: Length of the pieces that stand for a required text that is no whole word.
 PIECE = 3
 
-#: Tasks that share the texts containing one word.
-SALTS = 8
+#: Filed rules, about 200 bytes each, that one pass over the texts applies.
+FILED_PER_PASS = 200_000
 
 #: Rules without any required text that one pass over the texts applies.
 RULES_PER_PASS = 200
@@ -54,29 +55,36 @@ def scan_for_patterns(texts: DataFrame, patterns: DataFrame, text: Column, keep:
     rules = spark.read.parquet(path)
 
     rows = texts.select(*keep, text.alias("_text")).where("_text IS NOT NULL")
-    # Equal rows share an id. So might different ones, which then are tried on each other's rules too.
-    rows = rows.withColumn("_id", F.xxhash64(*keep, "_text"))
     keys = F.split("_text", f"[{SPACES}]+")
     if not rules.where("pieces").isEmpty():
         keys = F.concat(keys, F.regexp_extract_all("_text", F.lit(f"(?s)(?=({'.' * PIECE}))"), F.lit(1)))
-    found = rows.select("_id", F.explode(F.array_distinct(keys)).alias("key"))
-
-    needed = rules.select("pattern", "n_groups", F.size("keys").alias("n_keys"), F.explode("keys").alias("key"))
-    counts = found.join(needed.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    filed = (needed.join(counts, "key").groupBy("pattern", "n_groups", "n_keys")
-             .agg(F.min_by("key", F.struct("n", "key")).alias("key"), F.count(F.lit(1)).alias("n_found"))
-             .where("n_found = n_keys"))
-    filed = filed.select("pattern", "n_groups", "key", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"))
-    likely = (found.withColumn("_salt", F.pmod("_id", F.lit(SALTS)).cast("int")).join(filed, ["key", "_salt"])
-              .select("_id", "pattern", "n_groups").distinct())
+    keyed = rows.withColumn("_keys", F.array_distinct(keys))
+
+    needed = rules.select("pattern", F.explode("keys").alias("key"))
+    counts = (keyed.select(F.explode("_keys").alias("key")).join(needed.select("key").distinct(), "key", "left_semi")
+              .groupBy("key").agg(F.count(F.lit(1)).alias("n")))
+    rarest = (needed.join(counts, "key").groupBy("pattern")
+              .agg(F.min_by("key", F.struct("n", "key")).alias("_key"), F.count(F.lit(1)).alias("n_found")))
+    rules.join(rarest, "pattern").where("n_found = size(keys)").select(
+        "pattern", "n_groups", "keys", "_key").write.parquet(f"{path}-filed")
+    filed = spark.read.parquet(f"{path}-filed")
+    n_passes = -(-filed.count() // FILED_PER_PASS)
 
     groups = F.when(F.col("n_groups") > 0, F.transform(
         F.sequence(F.lit(1), "n_groups"), lambda i: F.call_function("regexp_extract", F.col("_text"), F.col("pattern"), i)))
-    matches = rows.join(likely, "_id").where(F.rlike("_text", F.col("pattern"))).select(
-        "pattern", *keep, F.coalesce(groups, F.array().cast("array<string>")).alias("groups"))
+    # A rule is filed once and a text has each key once, so they meet once at most.
+    has_all = F.forall("keys", lambda key: F.array_contains("_keys", key))
+    matches = [
+        keyed.withColumn("_key", F.explode("_keys"))
+        .join(F.broadcast(filed.where(F.pmod(F.xxhash64("pattern"), F.lit(n_passes)) == number)), "_key")
+        .where(has_all).where(F.rlike("_text", F.col("pattern")))
+        .select("pattern", *keep, F.coalesce(groups, F.array().cast("array<string>")).alias("groups"))
+        for number in range(n_passes)]
 
     others = [row.pattern for row in rules.where(F.size("keys") == 0).select("pattern").collect()]
     passes = [others[i:i + RULES_PER_PASS] for i in range(0, len(others), RULES_PER_PASS)]
-    return reduce(DataFrame.unionByName, [matches, *[
+    matches += [
         scan_rule_matches(rows, list(enumerate(some)), F.col("_text"), keep)
-        .select(F.get(F.array(*map(F.lit, some)), "rule_id").alias("pattern"), *keep, "groups") for some in passes]])
+        .select(F.get(F.array(*map(F.lit, some)), "rule_id").alias("pattern"), *keep, "groups") for some in passes]
+    nothing = rows.limit(0).select(F.lit("").alias("pattern"), *keep, F.array().cast("array<string>").alias("groups"))
+    return reduce(DataFrame.unionByName, matches or [nothing])

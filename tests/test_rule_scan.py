@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linewise.functions.regex import required_texts
 from linewise.functions.text import clean_line
+from linewise.operators import rule_scan
 from linewise.operators.lines import regex_scan
 from linewise.operators.rule_scan import scan_for_patterns
 from linewise.sources.tables import read_table
@@ -54,6 +55,18 @@ def test_equals_scanning_with_each_pattern_alone(spark, sf001):
     lines.unpersist()
 
 
+def test_texts_stay_where_they_are_and_passes_add_up(spark, monkeypatch):
+    lines = spark.range(200).selectExpr("id", "concat('a', id % 9, ' x b', id % 7) AS line")
+    patterns = [rf"(?:^|\s)a{i}\s+(\S+)\s+b{j}(?:\s|$)" for i in range(9) for j in range(8)]
+    rules = spark.createDataFrame([(p,) for p in patterns], "pattern string")
+    expected = sorted((rf"(?:^|\s)a{n % 9}\s+(\S+)\s+b{n % 7}(?:\s|$)", n, ["x"]) for n in range(200))
+    for most in (200_000, 20):
+        monkeypatch.setattr(rule_scan, "FILED_PER_PASS", most)
+        found = scan_for_patterns(lines, rules, F.col("line"), ["id"])
+        assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_without_patterns(spark):
     lines = spark.createDataFrame([(1, "a b c")], "n int, line string")
     assert scan_for_patterns(lines, spark.createDataFrame([], "pattern string"), F.col("line"), ["n"]).collect() == []
