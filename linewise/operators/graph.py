@@ -86,11 +86,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     dangling = ranks.where(~F.col("_out")).agg(F.sum("rank")).first()[0] or 0.0
     moved = 1.0
     while moved > tolerance:
-        flow = share.join(ranks, share.src == ranks.node).groupBy("dst").agg(
+        # Broadcasts would send the ranks through the driver in every round, so tasks exchange them.
+        flow = share.join(ranks.hint("shuffle_hash"), share.src == ranks.node).groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("_p")).alias("_in")
         )
         base = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.join(flow, ranks.node == flow.dst, "left").select(
+        new = ranks.join(flow.hint("shuffle_hash"), ranks.node == flow.dst, "left").select(
             "node",
             (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank"),
             "_out",

@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from linewise.operators import graph as graph_ops
 from linewise.plans import calls, graph
 
 from table_folders import data_root
@@ -91,3 +92,17 @@ def test_rank_matches_power_iteration(spark, call_rows):
     assert abs(sum(actual.values()) - 1.0) < 1e-9
     for v in nodes:
         assert actual[v] == pytest.approx(rank[v], rel=1e-6, abs=1e-12)
+
+
+def test_rounds_move_ranks_between_tasks_only(spark, monkeypatch):
+    plans, materialize = [], graph_ops._materialize
+
+    def watched(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(graph_ops, "_materialize", watched)
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 2.0), ("c", "a", 1.0), ("c", "d", 1.0)],
+                                  "src string, dst string, weight double")
+    graph_ops.pagerank(edges, tolerance=0.1)
+    assert "Broadcast" not in plans[-1]
