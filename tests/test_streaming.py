@@ -45,6 +45,15 @@ def test_many_small_files_are_one_micro_batch(spark, scratch):
     assert [r.hits for r in jobs.read_access_log_counts(spark, f"{scratch}/hits").collect()] == [20]
 
 
+def test_totals_and_their_rejects_take_many_small_files_together(spark, scratch):
+    # Made-up lines, of which the ledger parser can read none.
+    _land(spark, f"{scratch}/in", [("f", i, f"no, date {i}", None) for i in range(30)], files=6)
+    schema = spark.read.parquet(f"{scratch}/in").schema
+    started = jobs.stream_monthly_totals(spark, f"{scratch}/in", schema, f"{scratch}/out", f"{scratch}/state")
+    assert [query.lastProgress["batchId"] for query in started] == [0, 0]
+    assert jobs.read_appended(spark, f"{scratch}/out/rejects").count() == 30
+
+
 def test_first_delivery_wins_whatever_the_order(spark, scratch):
     def at(day):
         return datetime(2017, 3, day)
