@@ -13,6 +13,7 @@ counts, and probabilities of all possible texts add up to one.
 
 from __future__ import annotations
 
+import copy
 import heapq
 import math
 from collections import defaultdict
@@ -33,8 +34,11 @@ CLASSES, CLASS_WORDS = 64, 64
 #: The end of a text and all words that the network doesn't know.
 END, RARE = 0, 1
 
-#: The network's state, documents trained in parallel and words per stretch.
-STATE, TRAIN_LANES, TRAIN_STEPS = 32, 64, 32
+#: The network's state, documents trained in parallel (at the start and by each task) and words per stretch.
+STATE, START_LANES, TRAIN_LANES, TRAIN_STEPS = 32, 64, 512, 32
+
+#: Weights of networks trained by different tasks are averaged in so many pieces.
+PIECES = 32
 
 #: Documents scored in parallel and words that a task scores at a time.
 SCORE_LANES, SCORE_WORDS = 256, 2_000_000
@@ -86,11 +90,6 @@ class Lanes:
             yield before[part], self.words[part], self.docs[part], self.first[part]
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    logits = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return logits / logits.sum(axis=1, keepdims=True)
-
-
 class RecurrentModel:
     """A gated recurrent network over numbered words; its weights are in ``w``."""
 
@@ -109,57 +108,75 @@ class RecurrentModel:
             "class": draw(STATE, CLASSES), "class_bias": np.log(share.sum(1) + 1e-3).astype("f4"),
             "word": draw(CLASSES, STATE, CLASS_WORDS), "word_bias": np.log(share + 1e-3).astype("f4"),
         }
+        self.moments = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in self.w.items()}
+        self.trained = 0
 
     def _read(self, before: np.ndarray, first: np.ndarray, state: np.ndarray, keep: list | None = None) -> np.ndarray:
         """The state after each step; ``keep`` takes what training needs."""
-        own, states = self.w["input"][before], np.empty((*before.shape, STATE), state.dtype)
+        own, states, begins = self.w["input"][before], np.empty((*before.shape, STATE), state.dtype), first.any(axis=1)
+        if keep is not None:
+            keep += [np.empty_like(states), np.empty_like(states), np.empty_like(states)]
         for step in range(len(before)):
-            state = np.where(first[step][:, None], np.float32(0), state)
-            old = state @ self.w["state"]
-            gates = 1 / (1 + np.exp(-(own[step, :, :2 * STATE] + old[:, :2 * STATE])))
-            stay, use = gates[:, :STATE], gates[:, STATE:]
-            new = np.tanh(own[step, :, 2 * STATE:] + use * old[:, 2 * STATE:])
+            if begins[step]:
+                state = state * ~first[step][:, None]
+            old, gates = state @ self.w["state"], own[step, :, :2 * STATE]
+            gates += old[:, :2 * STATE]
+            np.exp(np.negative(gates, out=gates), out=gates)
+            gates += 1
+            np.reciprocal(gates, out=gates)
+            new = gates[:, STATE:] * old[:, 2 * STATE:]
+            new += own[step, :, 2 * STATE:]
+            np.tanh(new, out=new)
             if keep is not None:
-                keep.append((state, stay, use, old[:, 2 * STATE:], new))
-            state = new + stay * (state - new)
-            states[step] = state
+                keep[0][step], keep[1][step], keep[2][step] = state, old[:, 2 * STATE:], new
+            state = np.subtract(state, new, out=states[step])
+            state *= gates[:, :STATE]
+            state += new
+        if keep is not None:
+            keep.append(own[:, :, :2 * STATE])
         return states
 
-    def _by_class(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        classes = (words // CLASS_WORDS).astype(np.int16)
-        order = np.argsort(classes, kind="stable")
-        ends = np.searchsorted(classes[order], np.arange(CLASSES + 1))
-        for number in range(CLASSES):
-            if ends[number] < ends[number + 1]:
-                yield number, order[ends[number]:ends[number + 1]]
-
-    def log10_of(self, docs: list[np.ndarray], lanes: int = SCORE_LANES, steps: int = 64) -> np.ndarray:
+    def _classes(self, states: np.ndarray) -> np.ndarray:
+        """Each class's weight after each state; their shares are its probabilities."""
+        weights = states @ self.w["class"]
+        weights += self.w["class_bias"]
+        return np.exp(weights, out=weights)
+
+    def _words(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+        """The weights of all words in the class of each of the sorted ``words``, and where each class lies."""
+        ends = np.searchsorted(words, np.arange(CLASSES + 1) * CLASS_WORDS)
+        parts = [(number, slice(ends[number], ends[number + 1])) for number in np.flatnonzero(np.diff(ends))]
+        weights = np.empty((len(words), CLASS_WORDS), states.dtype)
+        for number, at in parts:
+            np.matmul(states[at], self.w["word"][number], out=weights[at])
+            weights[at] += self.w["word_bias"][number]
+        return np.exp(weights, out=weights), parts
+
+    def log10_of(self, docs: list[np.ndarray], lanes: int = SCORE_LANES, steps: int = 32) -> np.ndarray:
         """Each document's log10 probability; a document is the numbers of its words."""
         total, state = np.zeros(len(docs)), np.zeros((lanes, STATE), self.w["state"].dtype)
         for before, words, owners, first in Lanes.of(docs, lanes).stretches(steps):
             states = self._read(before, first, state[:before.shape[1]])
-            state, real = states[-1], owners >= 0
-            states, words, owners = states[real], words[real], owners[real]
-            found = _softmax(states @ self.w["class"] + self.w["class_bias"])[np.arange(len(words)), words // CLASS_WORDS]
-            for number, at in self._by_class(words):
-                inner = _softmax(states[at] @ self.w["word"][number] + self.w["word_bias"][number])
-                found[at] *= inner[np.arange(len(at)), words[at] % CLASS_WORDS]
+            state, at = states[-1], _sorted_places(words, owners >= 0)
+            words, owners, states = words.ravel()[at], owners.ravel()[at], states.reshape(-1, STATE)[at]
+            row, classes, inner = np.arange(len(at)), self._classes(states), self._words(states, words)[0]
+            found = classes[row, words // CLASS_WORDS] / classes.sum(1) * inner[row, words % CLASS_WORDS] / inner.sum(1)
             total += np.bincount(owners, np.log10(np.maximum(found, 1e-30), dtype="f8"), len(docs))
         return total
 
-    def fit(self, docs: list[np.ndarray], epochs: int = 2, rate: float = 4e-3) -> None:
-        """Learn from documents by Adam, one step for each stretch."""
-        lanes = Lanes.of(docs, TRAIN_LANES)
-        moments = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in self.w.items()}
+    def fit(self, docs: list[np.ndarray], epochs: int = 2, rate: float = 4e-3, most_lanes: int = START_LANES) -> None:
+        """Learn from documents by Adam, one step for each stretch; a later call goes on with the same moments."""
+        lanes = Lanes.of(docs, most_lanes)
         last, done = epochs * -(-len(lanes.words) // TRAIN_STEPS), 0
         for _ in range(epochs):
-            state = np.zeros((TRAIN_LANES, STATE), "f4")
+            state = np.zeros((most_lanes, STATE), "f4")
             for before, words, owners, first in lanes.stretches(TRAIN_STEPS):
                 slopes, state = self._slopes(before, words, owners >= 0, first, state[:before.shape[1]])
                 done += 1
-                pace = rate * (1 - 0.9 * done / last) * np.sqrt(1 - 0.999 ** done) / (1 - 0.9 ** done)
+                self.trained += 1
+                pace = rate * (1 - 0.9 * done / last) * np.sqrt(1 - 0.999 ** self.trained) / (1 - 0.9 ** self.trained)
                 for name, slope in slopes.items():
-                    mean, square = moments[name]
+                    mean, square = self.moments[name]
                     mean += 0.1 * (slope - mean)
                     square += 0.001 * (slope * slope - square)
                     self.w[name] -= (pace * mean / (np.sqrt(square) + 1e-8)).astype("f4")
@@ -170,37 +187,51 @@ class RecurrentModel:
         kept: list = []
         states = self._read(before, first, state, kept)
         w, slopes = self.w, {name: np.zeros_like(weights) for name, weights in self.w.items()}
-        flat, wanted = states[real], words[real]
-        count = np.float32(len(wanted))
+        at = _sorted_places(words, real)
+        flat, wanted, row, count = states.reshape(-1, STATE)[at], words.ravel()[at], np.arange(len(at)), np.float32(len(at))
 
-        off = _softmax(flat @ w["class"] + w["class_bias"])
-        off[np.arange(len(wanted)), wanted // CLASS_WORDS] -= 1
-        off /= count
+        off = self._classes(flat)
+        off /= off.sum(1, keepdims=True) * count
+        off[row, wanted // CLASS_WORDS] -= 1 / count
         slopes["class"], slopes["class_bias"] = flat.T @ off, off.sum(0)
         by_state = off @ w["class"].T
-        for number, at in self._by_class(wanted):
-            off = _softmax(flat[at] @ w["word"][number] + w["word_bias"][number])
-            off[np.arange(len(at)), wanted[at] % CLASS_WORDS] -= 1
-            off /= count
-            slopes["word"][number], slopes["word_bias"][number] = flat[at].T @ off, off.sum(0)
-            by_state[at] += off @ w["word"][number].T
+        off, parts = self._words(flat, wanted)
+        off /= off.sum(1, keepdims=True) * count
+        off[row, wanted % CLASS_WORDS] -= 1 / count
+        for number, part in parts:
+            slopes["word"][number], slopes["word_bias"][number] = flat[part].T @ off[part], off[part].sum(0)
+            by_state[part] += off[part] @ w["word"][number].T
 
         by_step = np.zeros_like(states)
-        by_step[real] = by_state
-        later, by_input = np.zeros_like(state), np.empty((*before.shape, 3 * STATE), state.dtype)
+        by_step.reshape(-1, STATE)[at] = by_state
+        old, recalled, new, gates = kept
+        stay, use = gates[:, :, :STATE], gates[:, :, STATE:]
+        # How the two gates and the new state follow from the state's slope, for all steps at once.
+        to_new, to_stay, to_use = (1 - stay) * (1 - new * new), (old - new) * stay * (1 - stay), recalled * use * (1 - use)
+        by_new, by_old = np.empty_like(states), np.empty((*before.shape, 3 * STATE), state.dtype)
+        later, back, begins = np.zeros_like(state), np.ascontiguousarray(w["state"].T), first.any(axis=1)
         for step in range(len(before) - 1, -1, -1):
-            old, stay, use, recalled, new = kept[step]
             now = by_step[step] + later
-            by_new = now * (1 - stay) * (1 - new * new)
-            by_stay, by_use = now * (old - new) * stay * (1 - stay), by_new * recalled * use * (1 - use)
-            by_input[step] = np.hstack([by_stay, by_use, by_new])
-            by_old = np.hstack([by_stay, by_use, by_new * use])
-            slopes["state"] += old.T @ by_old
-            later = np.where(first[step][:, None], np.float32(0), now * stay + by_old @ w["state"].T)
-        np.add.at(slopes["input"], before.ravel(), by_input.reshape(-1, 3 * STATE))
+            np.multiply(now, to_new[step], out=by_new[step])
+            np.multiply(now, to_stay[step], out=by_old[step, :, :STATE])
+            np.multiply(by_new[step], to_use[step], out=by_old[step, :, STATE:2 * STATE])
+            np.multiply(by_new[step], use[step], out=by_old[step, :, 2 * STATE:])
+            later = now * stay[step] + by_old[step] @ back
+            if begins[step]:
+                later *= ~first[step][:, None]
+        slopes["state"] = old.reshape(-1, STATE).T @ by_old.reshape(-1, 3 * STATE)
+        by_old[:, :, 2 * STATE:] = by_new
+        places = before.reshape(-1, 1) * (3 * STATE) + np.arange(3 * STATE)
+        np.add.at(slopes["input"].reshape(-1), places.ravel(), by_old.ravel())
         return slopes, states[-1]
 
 
+def _sorted_places(words: np.ndarray, real: np.ndarray) -> np.ndarray:
+    """Places of the real words in the flattened stretch, in the order of their numbers."""
+    at = np.flatnonzero(real)
+    return at[np.argsort(words.ravel()[at].astype(np.int16), kind="stable")]
+
+
 @dataclass(frozen=True)
 class WordCounts:
     """How often words occur in the corpus: all as a table, the most frequent ones also by name.
@@ -268,20 +299,24 @@ def count_words(texts: DataFrame, path: str, most_frequent: int = 1 << 18) -> Wo
                       {b"": END} | {word: at for at, word in enumerate(known, 2)})
 
 
-def fit_model(texts: DataFrame, counts: WordCounts, documents: int = 2000) -> RecurrentModel:
-    """A network that learned from about ``documents`` texts, chosen by a hash over the whole table.
+def fit_model(texts: DataFrame, counts: WordCounts, start_documents: int = 2000) -> RecurrentModel:
+    """A network that learned from every text.
 
-    Only the chosen texts' word numbers reach the driver.
+    It starts in the driver with about ``start_documents`` texts, chosen by a
+    hash over the whole table.  From there each task trains a copy on all of
+    its texts, and the mean of the copies, weighted by their words, is the model.
     """
-    network = counts.network
+    network, spark = counts.network, texts.sparkSession
+
+    def numbers(text: pa.BinaryScalar) -> np.ndarray:
+        return np.array([*[network.get(word, RARE) for word in split_words(text.as_py())], END], np.int16)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.array([*[network.get(word, RARE) for word in split_words(text.as_py())], END], "<i2").tobytes()
-                     for text in batch.column(0)]
+            found = [numbers(text).tobytes() for text in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["ids"])
 
-    share = min(1.0, documents / max(counts.frequent.get(b"", 0), 1))
+    share = min(1.0, start_documents / max(counts.frequent.get(b"", 0), 1))
     chosen = texts.where(F.pmod(F.xxhash64("text", F.lit("fit")), F.lit(1_000_000)) < int(share * 1_000_000))
     docs = sorted(chosen.mapInArrow(run, "ids binary").toArrow().column(0).to_pylist())
     start = np.zeros(CLASSES * CLASS_WORDS)
@@ -291,8 +326,42 @@ def fit_model(texts: DataFrame, counts: WordCounts, documents: int = 2000) -> Re
     model = RecurrentModel(start)
     if docs:
         np.random.default_rng(7).shuffle(docs)
-        model.fit([np.frombuffer(doc, "<i2").astype(np.int32) for doc in docs])
-    return model
+        model.fit([np.frombuffer(doc, np.int16) for doc in docs])
+    shared = spark.sparkContext.broadcast(model)
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, docs, size, learned = None, [], 0, 0
+        for text in (text for batch in batches for text in batch.column(0)):
+            model = model or copy.deepcopy(shared.value)
+            docs.append(numbers(text))
+            size += len(docs[-1])
+            if size >= SCORE_WORDS:
+                model.fit(docs, 1, 1e-3, TRAIN_LANES)
+                docs, size, learned = [], 0, learned + size
+        if docs:
+            model.fit(docs, 1, 1e-3, TRAIN_LANES)
+        if model is not None:
+            pieces = np.array_split(np.concatenate([w.ravel() for w in model.w.values()]), PIECES)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(range(PIECES), pa.int32()), pa.array([learned + size] * PIECES, pa.int64()),
+                pa.array([piece.tobytes() for piece in pieces], pa.binary())], names=["piece", "words", "weights"])
+
+    def mean(copies: pa.Table) -> pa.Table:
+        total, words = 0.0, 0
+        for row in sorted(copies.to_pylist(), key=lambda row: (row["words"], row["weights"])):
+            total = total + np.frombuffer(row["weights"], "f4").astype("f8") * row["words"]
+            words += row["words"]
+        return pa.table({"piece": copies["piece"][:1], "weights": pa.array([(total / words).astype("f4").tobytes()])})
+
+    trained = (texts.mapInArrow(train, "piece int, words long, weights binary")
+               .groupBy("piece").applyInArrow(mean, "piece int, weights binary").toArrow().sort_by("piece"))
+    learned = RecurrentModel(start)
+    if len(trained):
+        flat, at = np.frombuffer(b"".join(trained["weights"].to_pylist()), "f4"), 0
+        for name, w in learned.w.items():
+            learned.w[name] = flat[at:at + w.size].reshape(w.shape)
+            at += w.size
+    return learned
 
 
 def score_documents(docs: DataFrame, held_out: HoldOut, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

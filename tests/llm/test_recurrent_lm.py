@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from linewise.llm import recurrent_lm
 from linewise.llm.labelled import HoldOut
@@ -73,3 +74,13 @@ def test_model_beats_frequencies_on_held_out_documents(spark, sf01):
     rows = score_documents(read_table(spark, sf01, "documents"), HELD_OUT).where("held_out").toPandas()
     assert rows.score.sum() > 0.97 * rows.base_score.sum()
     assert (rows.score > rows.base_score).mean() > 0.9
+
+
+def test_network_learns_from_every_text(spark, scratch):
+    # Made-up words; with no texts to start from, only the pass over all texts can teach their order.
+    texts = spark.createDataFrame([("left right " * 2000,)] * 60, "text string").select(F.col("text").cast("binary"))
+    counts = recurrent_lm.count_words(texts.repartition(3), f"{scratch}/words")
+    model = recurrent_lm.fit_model(texts.repartition(3), counts, 0)
+    untrained = RecurrentModel(np.bincount([0] + [2, 3] * 40).astype("f4"))
+    doc = [np.array([counts.network[word] for word in [b"left", b"right"] * 40 + [b""]], np.int32)]
+    assert model.log10_of(doc)[0] > untrained.log10_of(doc)[0] + 5
