@@ -234,3 +234,10 @@ def test_monthly_totals_sum_across_years_without_wrapping(spark):
     got = {r.month: (r.total, r.wrapped) for r in
            totals.withColumn("wrapped", ledger.wrap_int32(F.col("total"))).collect()}
     assert got == {"01": (-150, -150), "02": (4_000_000_000, -294_967_296)}
+
+
+def test_access_lines_are_neither_reversed_nor_split_for_their_fields(spark):
+    # Both copy every line, which took half of the parser's time.
+    lines = spark.createDataFrame([(LOG_PREFIX + LOG_CASES[0][1],)], "line string")
+    plan = access_log.access_log_rejects(lines)._jdf.queryExecution().toString()
+    assert "reverse(" not in plan and "split(" not in plan
