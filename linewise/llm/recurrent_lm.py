@@ -166,7 +166,8 @@ class RecurrentModel:
 
     def fit(self, docs: list[np.ndarray], epochs: int = 2, rate: float = 4e-3, most_lanes: int = START_LANES) -> None:
         """Learn from documents by Adam, one step for each stretch; a later call goes on with the same moments."""
-        lanes = Lanes.of(docs, most_lanes)
+        # With too few documents for each lane, long ones would be left to teach alone.
+        lanes = Lanes.of(docs, min(most_lanes, max(START_LANES, len(docs) // 8)))
         last, done = epochs * -(-len(lanes.words) // TRAIN_STEPS), 0
         for _ in range(epochs):
             state = np.zeros((most_lanes, STATE), "f4")
@@ -174,7 +175,9 @@ class RecurrentModel:
                 slopes, state = self._slopes(before, words, owners >= 0, first, state[:before.shape[1]])
                 done += 1
                 self.trained += 1
-                pace = rate * (1 - 0.9 * done / last) * np.sqrt(1 - 0.999 ** self.trained) / (1 - 0.9 ** self.trained)
+                # Stretches at the end have few lanes left, so they count for less.
+                pace = rate * (1 - 0.9 * done / last) * words.shape[1] / lanes.words.shape[1]
+                pace *= np.sqrt(1 - 0.999 ** self.trained) / (1 - 0.9 ** self.trained)
                 for name, slope in slopes.items():
                     mean, square = self.moments[name]
                     mean += 0.1 * (slope - mean)
