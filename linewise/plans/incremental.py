@@ -12,6 +12,9 @@ A batch is merged at the moment its log entry gets its name, which fails if
 another writer has taken it.  The loser merges again on top of the winner's
 counts, so none are lost.  Readers need the latest entry only, however many
 batches there are, and earlier entries still name the counts as they stood.
+
+When several batches wait, their lines are counted together in one pass over
+all of them; then each batch's counts are merged as if it had come alone.
 """
 
 from __future__ import annotations
@@ -26,10 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.operators import access_log as ops
+from linewise.session import new_work_path
 from linewise.sources.tables import write_table
 
 KEYS = ["day", "seg1", "seg2", "seg3"]
 STORED = "seg1 string, seg2 string, seg3 string, added bigint, hits bigint, v string, day date"
+WAITING = "day date, seg1 string, seg2 string, seg3 string, hits bigint, batch string"
 NOTHING = {"batches": [], "folders": [], "days": {}}
 
 
@@ -121,26 +126,53 @@ def read_history(spark: SparkSession, store: str) -> DataFrame:
 
 def merge_batch(spark: SparkSession, store: str, batch_id: str, lines: DataFrame) -> bool:
     """Upsert the path counts of one batch of raw access lines; False if already merged."""
-    log = MergeLog(spark, store)
-    if batch_id in log.state(log.latest())["batches"]:
+    if batch_id in merged_batches(spark, store):
         return False
-    delta = ops.access_log_counts(lines, on_error="drop").persist()
+    counts = ops.access_log_counts(lines, on_error="drop").persist()
     try:
-        days = sorted(row.day for row in delta.select("day").distinct().collect())
-        new = delta.select(*KEYS, F.col("hits").alias("added"), "hits")
-        while True:
-            number = log.latest()
-            state = log.state(number)
-            if batch_id in state["batches"]:
-                return False
-            folder = uuid.uuid4().hex if days else ""
-            if days:
-                old = _counts(spark, store, state, days).select(*KEYS, F.lit(0).cast("bigint").alias("added"), "hits")
-                merged = old.unionByName(new).groupBy(*KEYS).agg(F.sum("added").alias("added"), F.sum("hits").alias("hits"))
-                write_table(merged, f"{store}/data/v={folder}", ["day"])
-            after = {"batches": [*state["batches"], batch_id], "folders": [*state["folders"], folder],
-                     "days": state["days"] | {str(day): folder for day in days}}
-            if log.add(number + 1, after):
-                return True
+        days = [row.day for row in counts.select("day").distinct().collect()]
+        return _merge_counts(spark, store, batch_id, counts, days)
     finally:
-        delta.unpersist()
+        counts.unpersist()
+
+
+def merge_batches(spark: SparkSession, store: str, lines: DataFrame, batch_col: str = "batch") -> list[str]:
+    """Upsert each batch of raw access lines that isn't merged yet, in the order of the ids in ``batch_col``.
+
+    Returns the ids of the batches merged.  Their counts are staged in the
+    session's work folder.
+    """
+    lines = lines.select(F.col(batch_col).cast("string").alias("batch"), "line")
+    found = {row.batch for row in lines.select("batch").distinct().collect()}
+    if found & {None, ""}:
+        raise ValueError(f"lines without a batch id in {batch_col}")
+    waiting = sorted(found - set(merged_batches(spark, store)))
+    if not waiting:
+        return []
+    path = new_work_path(spark, "path-counts")
+    fresh = lines.where(F.col("batch").isin(waiting))
+    write_table(ops.access_log_counts(fresh, on_error="drop", by=["batch"]), path, ["batch"])
+    counts = spark.read.schema(WAITING).parquet(path)
+    days = {row.batch: row.days for row in counts.groupBy("batch").agg(F.collect_set("day").alias("days")).collect()}
+    return [batch_id for batch_id in waiting
+            if _merge_counts(spark, store, batch_id, counts.where(F.col("batch") == batch_id), days.get(batch_id, []))]
+
+
+def _merge_counts(spark: SparkSession, store: str, batch_id: str, counts: DataFrame, days: list[dt.date]) -> bool:
+    """Add a batch's ``counts``, which are of these ``days``, to the store; False if already merged."""
+    log = MergeLog(spark, store)
+    new = counts.select(*KEYS, F.col("hits").alias("added"), "hits")
+    while True:
+        number = log.latest()
+        state = log.state(number)
+        if batch_id in state["batches"]:
+            return False
+        folder = uuid.uuid4().hex if days else ""
+        if days:
+            old = _counts(spark, store, state, days).select(*KEYS, F.lit(0).cast("bigint").alias("added"), "hits")
+            merged = old.unionByName(new).groupBy(*KEYS).agg(F.sum("added").alias("added"), F.sum("hits").alias("hits"))
+            write_table(merged, f"{store}/data/v={folder}", ["day"])
+        after = {"batches": [*state["batches"], batch_id], "folders": [*state["folders"], folder],
+                 "days": state["days"] | {str(day): folder for day in days}}
+        if log.add(number + 1, after):
+            return True
