op12_collocations: count phrases of three and four words in the stripe of their first pair

Symptom: Shuffled data grew faster than the texts, most of all where phrases of three and four words are counted.
Evidence: From 0.10 to 0.51 GB of documents that pass shuffled 60 MB and 598 MB, with a row for each three words. It stored rare phrases too (11.3 million rows), and a further shuffle of 21 MB and 190 MB added them up.
Fix: A pair's stripe now holds what follows it, one word or two, with three words summed before they leave the task. Rare phrases are dropped where they are merged, so nothing is shuffled again. Pairs no longer send a count of "the rest", which nothing read.
Effect: at 0.6 GB of input CPU 1022 -> 845 s, shuffle 2.08 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 1.96 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 772 -> 805 MB; at 6 GB of input CPU 11521 -> 7478 s, shuffle 32.37 -> 24.02 GB, spill 0.00 -> 0.00 GB, read 28.47 -> 18.94 GB, longest task 107 -> 49 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 0.6 GB of input CPU 664 -> 372 s, shuffle 0.43 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.60 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -1,14 +1,13 @@
 """Phrases whose words belong together, mined per language.
 
-Stripes: every prefix of words has a stripe, a table of how often each word
+Stripes: every prefix has a stripe, a table of how often each continuation
 comes next.  Tasks build stripes from stretches of text; merged element by
-element they give how often each longer phrase occurs, as entries, and how
-often the prefix itself occurs, as the total.  The last word before a mark or
-the end of a text counts towards a stripe's rest, so totals are complete.
+element they give how often each longer phrase occurs.
 
 A phrase can't be frequent unless the phrases inside it are.  So texts are read
-three times: for words, for pairs of frequent words, and for three words whose
-pairs are frequent, with the fourth as their stripe.  Tasks know frequent words
+three times: for words, for pairs of frequent words, and for what follows
+frequent pairs, which is one word or two.  There too each pair inside the
+phrase has to be frequent.  Tasks know frequent words
 and pairs from a bitmap of hashes of limited size.  A collision there only lets
 a phrase be counted in vain; counts are exact and keyed by the words
 themselves.
@@ -43,10 +42,10 @@ CHUNK_WORDS = 3_000_000
 #: A bitmap has 16 bits for each phrase in it, but no more than 2 to this power (128 MB).
 MOST_BITMAP_BITS = 30
 
-#: Words that make up more than this share of all have stripes in several segments.
+#: Prefixes that occur more often than this share of all words have stripes in several segments.
 HEAVY_SHARE, SEGMENTS = 1 / 4096, 64
 
-#: A stripe's next words are joined by spaces, which takes half the room of an array; no word has a space.
+#: A stripe's continuations are joined by commas, which takes half the room of an array; no word has a comma.
 STRIPE_TYPE = "lang string, prefix string, segment int, nexts string, counts array<int>"
 
 
@@ -118,45 +117,45 @@ def _count_words(chunk: Chunk) -> pa.RecordBatch:
         names=["lang", "word", "n"])
 
 
-def _stripes(chunk: Chunk, prefixes: np.ndarray, nexts: np.ndarray, text_of: Callable[[np.ndarray], pa.Array],
-             spread: Callable[[np.ndarray], np.ndarray], hashes: np.ndarray) -> pa.RecordBatch:
-    """Stripes of the given prefixes; ``nexts`` are words, or 0 for the rest.
+def _stripes(lang: str, prefixes: pa.Array, nexts: pa.Array, hashes: np.ndarray, keys: np.ndarray,
+             counts: np.ndarray, heavy: set[tuple[str, str]]) -> pa.RecordBatch:
+    """Stripes of one language.
 
-    ``text_of`` gives prefixes their text and ``spread`` says which of them have several segments.
+    Each of ``keys`` is a place in ``prefixes``, shifted by 32 bits, and one in ``nexts``, whose ``hashes``
+    deal the stripes of ``heavy`` prefixes out to segments.
     """
-    keys, counts = np.unique(prefixes << 32 | nexts, return_counts=True)
-    prefixes, nexts = keys >> 32, keys & 0xFFFFFFFF
-    segments = np.where(spread(prefixes), hashes[nexts] % np.uint64(SEGMENTS), 0).astype(np.int64)
-    order = np.lexsort((segments, prefixes))
-    prefixes, nexts, counts, segments = prefixes[order], nexts[order], counts[order], segments[order]
-    new = np.ones(len(prefixes), bool)
-    new[1:] = (prefixes[1:] != prefixes[:-1]) | (segments[1:] != segments[:-1])
+    spread = np.array([(lang, prefix) in heavy for prefix in prefixes.to_pylist()], bool)
+    owners, entries = keys >> 32, keys & 0xFFFFFFFF
+    segments = np.where(spread[owners], hashes[entries] % np.uint64(SEGMENTS), 0).astype(np.int64)
+    order = np.lexsort((segments, owners))
+    owners, entries, counts, segments = owners[order], entries[order], counts[order], segments[order]
+    new = np.ones(len(owners), bool)
+    new[1:] = (owners[1:] != owners[:-1]) | (segments[1:] != segments[:-1])
     starts = np.flatnonzero(new)
-    ends = pa.array(np.append(starts, len(prefixes)), pa.int32())
+    ends = pa.array(np.append(starts, len(owners)), pa.int32())
     return pa.RecordBatch.from_arrays([
-        pa.array([chunk.lang] * len(starts), pa.string()), text_of(prefixes[starts]),
+        pa.array([lang] * len(starts), pa.string()), prefixes.take(pa.array(owners[starts])),
         pa.array(segments[starts], pa.int32()),
-        pc.binary_join(pa.ListArray.from_arrays(ends, chunk.words.take(pa.array(nexts))), " "),
+        pc.binary_join(pa.ListArray.from_arrays(ends, nexts.take(pa.array(entries))), ","),
         pa.ListArray.from_arrays(ends, pa.array(counts, pa.int32())),
     ], names=["lang", "prefix", "segment", "nexts", "counts"])
 
 
 def _pair_stripes(frequent: PhraseFilter, heavy: set[tuple[str, str]]) -> Callable[[Chunk], pa.RecordBatch]:
-    """What follows each frequent word: another frequent word, or the rest."""
+    """Which frequent words follow each frequent word."""
     def count(chunk: Chunk) -> pa.RecordBatch:
-        tokens, words, hashes = chunk.tokens, chunk.words, chunk.hashes
-        known = frequent.has(hashes)
+        tokens = chunk.tokens
+        known = frequent.has(chunk.hashes)
         known[0] = False
-        tokens = np.where(known[tokens], tokens, 0)
-        at = np.flatnonzero(tokens[:-1])
-        spread = _heavy(chunk, heavy)
-        return _stripes(chunk, tokens[at], tokens[at + 1], lambda ids: words.take(pa.array(ids)),
-                        lambda ids: spread[ids], hashes)
+        known = known[tokens]
+        at = np.flatnonzero(known[:-1] & known[1:])
+        keys, counts = np.unique(tokens[at] << 32 | tokens[at + 1], return_counts=True)
+        return _stripes(chunk.lang, chunk.words, chunk.words, chunk.hashes, keys, counts, heavy)
     return count
 
 
-def _triple_stripes(frequent: PhraseFilter, heavy: set[tuple[str, str]]) -> Callable[[Chunk], pa.RecordBatch]:
-    """What follows each three words whose pairs are frequent: a word that makes a frequent pair, or the rest."""
+def _phrase_stripes(frequent: PhraseFilter, heavy: set[tuple[str, str]]) -> Callable[[Chunk], pa.RecordBatch]:
+    """Which word, and which two words, follow each frequent pair, if all pairs on the way are frequent."""
     def count(chunk: Chunk) -> pa.RecordBatch:
         tokens, words, hashes = chunk.tokens, chunk.words, chunk.hashes
         pair = (tokens[:-1] > 0) & (tokens[1:] > 0)
@@ -164,21 +163,26 @@ def _triple_stripes(frequent: PhraseFilter, heavy: set[tuple[str, str]]) -> Call
         pair[at] = frequent.has(_pair_hash(hashes[tokens[at]], hashes[tokens[at + 1]]))
         at = np.flatnonzero(pair[:-2] & pair[1:-1])
         pairs, pair_ids = np.unique(tokens[at] << 32 | tokens[at + 1], return_inverse=True)
-        triples, triple_ids = np.unique(pair_ids << 32 | tokens[at + 2], return_inverse=True)
-        firsts, seconds, thirds = pairs[triples >> 32] >> 32, pairs[triples >> 32] & 0xFFFFFFFF, triples & 0xFFFFFFFF
-        spread = _heavy(chunk, heavy)
-
-        def text_of(ids: np.ndarray) -> pa.Array:
-            texts = [words.take(pa.array(part[ids])).to_pylist() for part in (firsts, seconds, thirds)]
-            return pa.array(list(map(" ".join, zip(*texts, strict=True))), pa.string())
-
-        return _stripes(chunk, triple_ids, np.where(pair[at + 2], tokens[at + 3], 0), text_of,
-                        lambda ids: spread[firsts[ids]], hashes)
+        nexts, next_ids = np.unique(tokens[at + 2] << 32 | np.where(pair[at + 2], tokens[at + 3], 0), return_inverse=True)
+        keys, counts = np.unique(pair_ids << 32 | next_ids, return_counts=True)
+
+        # What follows a pair is in the order of its first word, so a sum over each such word counts three words.
+        owners, thirds, fourths = keys >> 32, nexts[keys & 0xFFFFFFFF] >> 32, nexts[keys & 0xFFFFFFFF] & 0xFFFFFFFF
+        new = np.ones(len(keys), bool)
+        new[1:] = (owners[1:] != owners[:-1]) | (thirds[1:] != thirds[:-1])
+        starts, longer = np.flatnonzero(new), fourths > 0
+        sums = np.add.reduceat(counts, starts) if len(starts) else counts
+        keys = np.concatenate([owners[starts] << 32 | thirds[starts], keys[longer] + len(words)])
+        counts = np.concatenate([sums, counts[longer]])
+
+        next_hashes = np.concatenate([hashes, _pair_hash(hashes[nexts >> 32], hashes[nexts & 0xFFFFFFFF])])
+        return _stripes(chunk.lang, _joined(words, pairs), pa.concat_arrays([words, _joined(words, nexts)]),
+                        next_hashes, keys, counts, heavy)
     return count
 
 
-def _heavy(chunk: Chunk, heavy: set[tuple[str, str]]) -> np.ndarray:
-    return np.array([(chunk.lang, word) in heavy for word in chunk.words.to_pylist()], bool)
+def _joined(words: pa.Array, pairs: np.ndarray) -> pa.Array:
+    return pc.binary_join_element_wise(words.take(pa.array(pairs >> 32)), words.take(pa.array(pairs & 0xFFFFFFFF)), " ")
 
 
 def _read_chunks(texts: DataFrame, count: Callable[[Chunk], pa.RecordBatch], schema: str) -> DataFrame:
@@ -200,15 +204,17 @@ def _read_chunks(texts: DataFrame, count: Callable[[Chunk], pa.RecordBatch], sch
     return texts.mapInArrow(run, schema)
 
 
-def _merged(stripes: DataFrame) -> DataFrame:
-    """Stripes merged element by element: ``lang, prefix, next, n``; an empty ``next`` is the rest.
+def _merged(stripes: DataFrame, least: int) -> DataFrame:
+    """Stripes merged element by element: ``lang, phrase, size, a`` of phrases that occur ``least`` times.
 
     Stripes travel whole, by prefix and segment; their elements are added where they arrive.
     """
     keys = ["lang", "prefix", "segment"]
     elements = stripes.repartition(*keys).select(
-        *keys, F.inline(F.arrays_zip(F.split("nexts", " "), "counts")).alias("next", "n"))
-    return elements.groupBy(*keys, "next").agg(F.sum("n").alias("n")).drop("segment")
+        *keys, F.inline(F.arrays_zip(F.split("nexts", ","), "counts")).alias("next", "n"))
+    phrases = elements.groupBy(*keys, "next").agg(F.sum("n").alias("a")).where(F.col("a") >= least).select(
+        "lang", F.concat_ws(" ", "prefix", "next").alias("phrase"), "a")
+    return phrases.select("lang", "phrase", F.size(F.split("phrase", " ")).alias("size"), "a")
 
 
 def _filter_of(phrases: DataFrame) -> PhraseFilter:
@@ -241,26 +247,19 @@ def _frequent_phrases(spark: SparkSession, texts: DataFrame, least: int, path: s
     words = spark.read.parquet(f"{path}/words")
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     everything = words.agg(F.sum("n")).first()[0] or 0
-    # By their share there can't be more than 4,096 of them.
-    heavy = {(row.lang, row.word) for row in words.where(F.col("n") > everything * HEAVY_SHARE).collect()}
     ones = words.where(F.col("n") >= least).select("lang", F.col("word").alias("phrase"), F.lit(1).alias("size"),
                                                    F.col("n").alias("a"))
 
-    known = _filter_of(ones)
-    phrase = F.concat_ws(" ", "prefix", "next").alias("phrase")
-    (_merged(_read_chunks(texts, _pair_stripes(known, heavy), STRIPE_TYPE))
-     .where((F.col("next") != "") & (F.col("n") >= least))
-     .select("lang", phrase, F.lit(2).alias("size"), F.col("n").alias("a")).write.parquet(f"{path}/pairs"))
-    twos = spark.read.parquet(f"{path}/pairs")
+    def heavy(phrases: DataFrame) -> set[tuple[str, str]]:
+        # By their share there can't be more than 4,096 of them.
+        return {(row.lang, row.phrase) for row in phrases.where(F.col("a") > everything * HEAVY_SHARE).collect()}
 
-    known = _filter_of(twos)
-    (_merged(_read_chunks(texts, _triple_stripes(known, heavy), STRIPE_TYPE)).write.parquet(f"{path}/triples"))
-    merged = spark.read.parquet(f"{path}/triples")
-    threes = (merged.groupBy("lang", F.col("prefix").alias("phrase")).agg(F.sum("n").alias("a"))
-              .where(F.col("a") >= least).select("lang", "phrase", F.lit(3).alias("size"), "a"))
-    fours = merged.where((F.col("next") != "") & (F.col("n") >= least)).select(
-        "lang", phrase, F.lit(4).alias("size"), F.col("n").alias("a"))
-    return ones.unionByName(twos).unionByName(threes).unionByName(fours), totals
+    _merged(_read_chunks(texts, _pair_stripes(_filter_of(ones), heavy(ones)), STRIPE_TYPE), least).write.parquet(
+        f"{path}/pairs")
+    twos = spark.read.parquet(f"{path}/pairs")
+    _merged(_read_chunks(texts, _phrase_stripes(_filter_of(twos), heavy(twos)), STRIPE_TYPE), least).write.parquet(
+        f"{path}/longer")
+    return ones.unionByName(twos).unionByName(spark.read.parquet(f"{path}/longer")), totals
 
 
 def mine_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = 30,

@@ -61,3 +61,27 @@ def test_scores_are_exact_beyond_64_bits(spark):
     row = spark.range(1).selectExpr(
         "(cast(9000000000000000 as decimal(20,0)) * 2000000) div (9000000000000001L + 9000000000000003L) as s").first()
     assert row.s == 2000000 * 9000000000000000 // (9000000000000001 + 9000000000000003)
+
+
+def test_only_frequent_phrases_are_stored(spark, monkeypatch, scratch):
+    monkeypatch.setattr(collocations, "new_work_path", lambda *_: f"{scratch}/work")
+    rng = random.Random(3)
+    rows = [(i, "en", " ".join(rng.choice("abcd") for _ in range(40))) for i in range(60)]
+    mine_collocations(spark.createDataFrame(rows, "doc_id long, lang string, text string"), least=6).collect()
+    stored = {name: spark.read.parquet(f"{scratch}/work/{name}").collect() for name in ("pairs", "longer")}
+    expected = Counter(" ".join(words[i:i + n]) for words in (text.split() for _, _, text in rows)
+                       for n in (2, 3, 4) for i in range(len(words) - n + 1))
+    expected = {phrase: a for phrase, a in expected.items() if a >= 6}
+    assert {r.phrase: r.a for name in stored for r in stored[name]} == expected
+    assert {r.size for r in stored["pairs"]} == {2} and {r.size for r in stored["longer"]} == {3, 4}
+
+
+def test_phrases_of_three_words_travel_in_the_stripe_of_their_pair():
+    chunk = collocations.Chunk("en")
+    chunk.add(b"new york city hall, new york city, new york state")
+    everything = collocations.PhraseFilter(15, b"\xff" * 4096)
+    stripes = {r["prefix"]: dict(zip(r["nexts"].split(","), r["counts"], strict=True))
+               for r in collocations._phrase_stripes(everything, set())(chunk).to_pylist()}
+    assert stripes == {"new york": {"city": 2, "city hall": 1, "state": 1}, "york city": {"hall": 1}}
+    split = collocations._phrase_stripes(everything, {("en", "new york")})(chunk).to_pylist()
+    assert len({r["segment"] for r in split if r["prefix"] == "new york"}) > 1
