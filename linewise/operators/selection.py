page_size_percentiles: add up the sizes of ordinary pages in one shuffle

Symptom: The query shuffled 540 MB for 0.04 GB of log files.
Evidence: Every page went through four rounds that narrow down its quantiles by leading bits, each with a grouping, a join and a window, and so about 450 MB of shuffles. That is only needed for a page with too many distinct sizes for one task; most have a few.
Fix: Pages with up to 65,536 distinct sizes have them added up in their order, in one shuffle by page. Those with more still go through the rounds, alone, and without any such page the rounds aren't planned. No broadcast is asked for.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1396 -> 994 s, shuffle 4.70 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 0.69 GB, longest task 39 -> 50 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 6402 -> 4033 s, shuffle 24.27 -> 8.21 GB, spill 0.00 -> 0.00 GB, read 6.89 -> 8.58 GB, longest task 99 -> 80 s, peak JVM execution memory of a task 738 -> 503 MB; with hot keys, at 1 GB of input CPU 1528 -> 1012 s, shuffle 4.70 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 0.69 GB, longest task 42 -> 55 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -1,20 +1,25 @@
-"""Exact quantiles per key without gathering or sorting a key's values.
+"""Exact quantiles per key, also for keys with most of the rows.
 
-The value at a rank is found from its leading bits downwards: counts per range
-of values show which range holds the rank, then that range is divided in turn.
-Four rounds of 16 bits reach any 64-bit number.  A task sees at most 65,536
-counts of one key at a time, however many rows the key has.
+Rows are counted per key and value first.  A key with up to 65,536 distinct
+values has them added up in their order.  For a key with more, the value at a
+rank is found from its leading bits downwards: counts per range of values show
+which range holds the rank, then that range is divided in turn.  Four rounds of
+16 bits reach any 64-bit number.  So a task sees at most 65,536 counts of one
+key at a time, however many rows the key has.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewise.session import new_work_path
 
 DIGIT_BITS = 16
 
+#: Distinct values that a key may have to be added up in one task.
+MOST_VALUES = 1 << DIGIT_BITS
+
 
 def exact_quantiles(rows: DataFrame, key: str, value: str, percents: dict[str, int], n: str = "n") -> DataFrame:
     """``key``, the number of its rows and, for each name in ``percents``, the quantile of ``value``.
@@ -22,7 +27,7 @@ def exact_quantiles(rows: DataFrame, key: str, value: str, percents: dict[str, i
     A quantile is the smallest value such that at least that percentage of the
     key's rows are no larger, so it always occurs.  Values are whole numbers
     from 0; rows without a key or value are left out.  Counts of distinct
-    values are stored in the shared work folder, since each round reads them.
+    values are stored in the shared work folder, since they are read several times.
     """
     spark = rows.sparkSession
     path = new_work_path(spark, "value-counts")
@@ -31,10 +36,35 @@ def exact_quantiles(rows: DataFrame, key: str, value: str, percents: dict[str, i
      .agg(F.count(F.lit(1)).alias("n")).write.parquet(path))
     counts = spark.read.parquet(path)
 
+    sizes = counts.groupBy("key").agg(F.count(F.lit(1)).alias("values"))
+    sizes.where(F.col("values") > MOST_VALUES).select("key").write.parquet(large := new_work_path(spark, "large-keys"))
+    large = spark.read.parquet(large)
+    if large.isEmpty():
+        found = _added_up(counts, percents)
+    else:
+        found = _added_up(counts.join(large, "key", "left_anti"), percents).unionByName(
+            _narrowed_down(counts.join(large, "key", "left_semi"), percents))
+    return found.select(F.col("key").alias(key), F.col("total").alias(n), *percents)
+
+
+def _rank(percent: int) -> Column:
+    return F.ceil(F.col("total") * percent / F.lit(100).cast("decimal(3,0)")).cast("long")
+
+
+def _added_up(counts: DataFrame, percents: dict[str, int]) -> DataFrame:
+    """``key, total`` and the quantiles, with each key's counts in one task."""
+    whole = Window.partitionBy("key")
+    upto = whole.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    summed = counts.withColumns({"upto": F.sum("n").over(upto), "total": F.sum("n").over(whole)})
+    return summed.groupBy("key").agg(F.max("total").alias("total"), *[
+        F.min(F.when(F.col("upto") >= _rank(percent), F.col("value"))).alias(name) for name, percent in percents.items()])
+
+
+def _narrowed_down(counts: DataFrame, percents: dict[str, int]) -> DataFrame:
+    """``key, total`` and the quantiles, with each key's counts spread over tasks."""
     totals = counts.groupBy("key").agg(F.sum("n").alias("total"))
     ranks = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("name"), F.ceil(F.col("total") * percent / F.lit(100).cast("decimal(3,0)")).cast("long")
-                 .alias("rank")) for name, percent in percents.items()]))
+        F.struct(F.lit(name).alias("name"), _rank(percent).alias("rank")) for name, percent in percents.items()]))
     wanted = totals.select("key", ranks.alias("q")).select("key", "q.*", F.lit(0).cast("long").alias("found"))
     upto = Window.partitionBy("key", "name").orderBy("range")
     for shift in range(64 - DIGIT_BITS, -1, -DIGIT_BITS):
@@ -49,4 +79,4 @@ def exact_quantiles(rows: DataFrame, key: str, value: str, percents: dict[str, i
                           F.col("range").alias("found")))
     found = wanted.groupBy("key").agg(*[
         F.max(F.when(F.col("name") == name, F.col("found"))).alias(name) for name in percents])
-    return totals.join(found, "key").select(F.col("key").alias(key), F.col("total").alias(n), *percents)
+    return totals.join(found, "key")

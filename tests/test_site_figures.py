@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linewise.operators import access_log as ops
+from linewise.operators import selection
 from linewise.operators.selection import exact_quantiles
 from linewise.plans import access_log, active_clients
 from linewise.sources.tables import read_table
@@ -28,7 +29,9 @@ def _quantile(values, percent):
     return sorted(values)[-(-len(values) * percent // 100) - 1]
 
 
-def test_quantiles_equal_sorting(spark):
+@pytest.mark.parametrize("most_values", [selection.MOST_VALUES, 20, 0])
+def test_quantiles_equal_sorting(spark, monkeypatch, most_values):
+    monkeypatch.setattr(selection, "MOST_VALUES", most_values)
     rng = random.Random(6)
     draws = [lambda: rng.randrange(5), lambda: rng.randrange(2 ** 63), lambda: 2 ** 63 - 1, lambda: rng.randrange(70_000)]
     rows = [("hot", rng.choice(draws)()) for _ in range(4000)] + [
@@ -42,6 +45,12 @@ def test_quantiles_equal_sorting(spark):
         key: (len(v), *[_quantile(v, p) for p in (50, 95, 100)]) for key, v in groups.items()}
 
 
+def test_keys_with_few_values_are_shuffled_once(spark):
+    rows = spark.range(1000).selectExpr("id % 70 as key", "id as value")
+    plan = exact_quantiles(rows, "key", "value", {"a": 50, "b": 95})._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_page_sizes(spark, data_dir):
     lines = read_table(spark, data_dir, "access_log").orderBy(F.col("loaded_at").asc_nulls_first()).collect()
     first = {}
