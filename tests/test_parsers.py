@@ -239,5 +239,17 @@ def test_monthly_totals_sum_across_years_without_wrapping(spark):
 def test_access_lines_are_neither_reversed_nor_split_for_their_fields(spark):
     # Both copy every line, which took half of the parser's time.
     lines = spark.createDataFrame([(LOG_PREFIX + LOG_CASES[0][1],)], "line string")
-    plan = access_log.access_log_rejects(lines)._jdf.queryExecution().toString()
+    plan = access_log.with_access_fields(lines)._jdf.queryExecution().toString()
     assert "reverse(" not in plan and "split(" not in plan
+
+
+def test_bad_access_lines_are_found_without_their_status_and_request(spark):
+    # Made-up lines, some of them damaged on purpose.
+    good = '1.1.1.1 - - [01/Mar/2017:00:33:14 +0800] "GET /a/b/c/d HTTP/1.1" 200 5'
+    bad = [" ", "no fields", good.replace("Mar", "Foo"), good.replace('"', ""), "no fields"]
+    lines = spark.createDataFrame([(x,) for x in [None, "", "\r", "﻿", good, good + "\r", *bad]], "line string")
+    for log_format in access_log.LOG_FORMATS:
+        rejects = access_log.access_log_rejects(lines, log_format)
+        assert sorted(r.line for r in rejects.collect()) == sorted(bad)
+        plan = rejects._jdf.queryExecution().optimizedPlan().toString()
+        assert "_ok" in plan and "status" not in plan and "request" not in plan
